@@ -44,7 +44,7 @@ def roster_validation(spark: SparkSession, tables_dir: str, findings_dir: str |
     """Write the roster findings of every month to a validation table and return them."""
     path = findings_dir or fresh_dir(spark, "validation/roster")
     findings = roster_findings(_roster(spark, tables_dir), T.tab_routes(spark, tables_dir, "area"))
-    findings.write.mode("errorifexists").partitionBy("roster_month").parquet(path)
+    findings.hint("rebalance", "roster_month").write.mode("errorifexists").partitionBy("roster_month").parquet(path)
     return spark.read.parquet(path).select(
         "roster_month", "coco_teacher_name", "teacher_area", "problem", "entries"
     )

@@ -26,7 +26,7 @@ def _process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     lines = batch.where(X.is_export_file() & (F.col("line_no") >= X.HEADER_LINE)).select(
         "snapshot_date", "file_name", "line_no", "line"
     )
-    lines.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{root}/lines/batch_id={batch_id}")
+    lines.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{root}/lines/batch_id={batch_id}")
     touched = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
     if not touched:
         return

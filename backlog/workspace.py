@@ -65,10 +65,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the Hadoop file system of the path."""
+    """Whether a file or folder (or anything matching a glob pattern) exists, through Hadoop's file system."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if any(ch in path for ch in "*?[{"):
+        found = fs.globStatus(jpath)
+        return found is not None and len(found) > 0
     return fs.exists(jpath)
 
 

@@ -46,19 +46,19 @@ def backlog_summary_from(detail: DataFrame, resigned: DataFrame | None, as_of: s
 def backlog_summary(spark: SparkSession, tables_dir: str, snapshot: str = DEFAULT_RUN.snapshot,
                     month: str = DEFAULT_RUN.roster_month, as_of: str = DEFAULT_RUN.as_of) -> DataFrame:
     """Sessions each teacher still owes results for, by area and month (last 365 days)."""
-    detail = load_detail(spark, tables_dir, snapshot, month)
+    detail = load_detail(spark, tables_dir, snapshot, month, numbered=False)
     resigned = T.read_table(spark, tables_dir, T.RESIGNED_TEACHERS)
     return backlog_summary_from(detail, resigned, as_of)
 
 
 def monthly_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form sessions per area, teacher and month over the whole detail (no window, no exclusions)."""
-    return monthly_counts(load_detail(spark, tables_dir))
+    return monthly_counts(load_detail(spark, tables_dir, numbered=False))
 
 
 def area_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted sessions per (area, month), per area and overall, in one rollup."""
-    detail = load_detail(spark, tables_dir)
+    detail = load_detail(spark, tables_dir, numbered=False)
     counted = counted_rows(detail, T.read_table(spark, tables_dir, T.RESIGNED_TEACHERS), DEFAULT_RUN.as_of)
     rolled = counted.rollup("teacher_area", month_end("date").alias("month")).agg(
         F.count(F.lit(1)).alias("sessions"), F.grouping_id().alias("_gid")
@@ -71,7 +71,7 @@ def top_teachers_by_backlog(spark: SparkSession, tables_dir: str, top: int = 5)
     """The ``top`` teachers with most counted sessions per area; ties by name."""
     from pyspark.sql import Window
 
-    detail = load_detail(spark, tables_dir)
+    detail = load_detail(spark, tables_dir, numbered=False)
     counted = counted_rows(detail, T.read_table(spark, tables_dir, T.RESIGNED_TEACHERS), DEFAULT_RUN.as_of)
     per_teacher = counted.groupBy("teacher_area", "teacher").agg(F.count(F.lit(1)).alias("sessions"))
     # one row per teacher: the window partitions are areas over per-teacher totals, never raw rows
@@ -89,7 +89,7 @@ def summary_week_over_week(spark: SparkSession, tables_dir: str, before: str = "
     resigned = T.read_table(spark, tables_dir, T.RESIGNED_TEACHERS)
 
     def totals(snapshot: str, name: str) -> DataFrame:
-        counted = counted_rows(load_detail(spark, tables_dir, snapshot, month), resigned, snapshot)
+        counted = counted_rows(load_detail(spark, tables_dir, snapshot, month, numbered=False), resigned, snapshot)
         return counted.groupBy("teacher_area", "teacher").agg(F.count(F.lit(1)).alias(name))
 
     joined = totals(before, "before").join(totals(after, "after"), ["teacher_area", "teacher"], "full")
@@ -137,7 +137,7 @@ def reconcile(routed: DataFrame) -> DataFrame:
 
 def reconcile_tabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check that the area tabs together hold exactly the detail's rows."""
-    routed = route_detail(load_detail(spark, tables_dir), area_routes(spark, tables_dir))
+    routed = route_detail(load_detail(spark, tables_dir, numbered=False), area_routes(spark, tables_dir))
     return reconcile(routed)
 
 
@@ -154,7 +154,7 @@ def unmapped(detail: DataFrame, roster_rows: DataFrame) -> DataFrame:
 
 def unmapped_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation: detail teachers with no area; any row blocks the report."""
-    detail = load_detail(spark, tables_dir)
+    detail = load_detail(spark, tables_dir, numbered=False)
     roster = roster_month(T.read_table(spark, tables_dir, T.ROSTER), DEFAULT_RUN.roster_month)
     return unmapped(detail, roster)
 

@@ -63,13 +63,19 @@ def build_detail(
     closed: DataFrame | None,
     snapshot: str,
     keep_closed: bool = False,
+    numbered: bool = True,
 ) -> DataFrame:
     """The numbered detail of one export date (``rows`` already limited to it).
 
     With ``keep_closed`` the hand-closed sessions stay, which audits of the
-    closing list need.
+    closing list need.  Without ``numbered`` the global sort is skipped and
+    ``row_no`` is null: counts and audits need the rows, not their order.
     """
-    numbered = number_detail(enriched_sessions(rows, roster_rows, aliases))
+    enriched = enriched_sessions(rows, roster_rows, aliases)
+    if numbered:
+        numbered = number_detail(enriched)
+    else:
+        numbered = enriched.withColumn("row_no", F.lit(None).cast("bigint"))
     numbered = numbered.withColumn("date_exported", F.lit(snapshot).cast("date"))
     if closed is not None and not keep_closed:
         numbered = exclude_labels(numbered.withColumn("label", session_label()), closed).drop("label")
@@ -82,13 +88,14 @@ def load_detail(
     snapshot: str = DEFAULT_RUN.snapshot,
     month: str = DEFAULT_RUN.roster_month,
     keep_closed: bool = False,
+    numbered: bool = True,
 ) -> DataFrame:
     """Read the inputs of one export date and build its detail."""
     rows = T.pending_rows(spark, tables_dir, snapshot)
     roster = roster_month(T.read_table(spark, tables_dir, T.ROSTER), month)
     aliases = T.read_table(spark, tables_dir, T.NAME_ALIASES)
     closed = T.read_table(spark, tables_dir, T.CLOSED_SESSIONS)
-    return build_detail(rows, roster, aliases, closed, snapshot, keep_closed)
+    return build_detail(rows, roster, aliases, closed, snapshot, keep_closed, numbered)
 
 
 def clean_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,7 +52,10 @@ def attach_branch(sessions: DataFrame, branch_roster: DataFrame) -> DataFrame:
 def build_branch_detail(rows: DataFrame, branch_roster: DataFrame) -> DataFrame:
     """All Center detail: both channels, sorted by teacher (nulls last), indexed from 1."""
     detail = attach_branch(branch_sessions(rows), branch_roster).select(*BRANCH_DETAIL_COLUMNS)
-    return number_rows(detail, [F.col("teacher").asc_nulls_last()], "index", 1)
+    # the report fixes only the teacher order; the other columns break ties so that the range
+    # partitioning behind the sort can split a teacher holding a large share of the rows
+    ties = [F.col(c).asc_nulls_last() for c in BRANCH_DETAIL_COLUMNS if c != "teacher"]
+    return number_rows(detail, [F.col("teacher").asc_nulls_last(), *ties], "index", 1)
 
 
 def _inputs(spark: SparkSession, tables_dir: str, snapshot: str) -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,7 @@ from backlog.functions.text import normalize_name
 from backlog.operators.dedup import kept_session_rows
 from backlog.operators.joins import with_clean_name
 from backlog.sources import tables as T
-from backlog.workspace import fresh_dir
+from backlog.workspace import cut_lineage, fresh_dir
 
 
 def _all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +256,8 @@ def approx_heavy_teachers(spark: SparkSession, tables_dir: str, share: float = 0
     satisfies any error bound asked of an estimate.
     """
     rows = _all_rows(spark, tables_dir)
-    per_raw = rows.groupBy("teacher").agg(F.count(F.lit(1)).alias("n"))
+    # one row per raw spelling: the only pass over the export rows, kept for the total and the names
+    per_raw = cut_lineage(rows.groupBy("teacher").agg(F.count(F.lit(1)).alias("n")))
     named = with_clean_name(per_raw, T.read_table(spark, tables_dir, T.NAME_ALIASES))
     per_teacher = named.groupBy(F.col("clean_teacher").alias("teacher")).agg(F.sum("n").alias("rows_estimate"))
     total = per_raw.agg(F.sum("n")).first()[0] or 0

@@ -35,13 +35,14 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def current_table(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
-    """The newest complete version as (sessions with their export dates, distinct session students)."""
+def current_table(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """The newest complete version: (sessions with their export dates, distinct session students, merged export dates)."""
     versions = _versions(spark, root)
     if not versions:
         return None
     base = f"{root}/{VERSION_PREFIX}{versions[-1]:06d}"
-    return spark.read.parquet(f"{base}/sessions"), spark.read.parquet(f"{base}/students")
+    return (spark.read.parquet(f"{base}/sessions"), spark.read.parquet(f"{base}/students"),
+            spark.read.parquet(f"{base}/exports"))
 
 
 def session_dates(rows: DataFrame) -> DataFrame:
@@ -60,11 +61,13 @@ def merge_rows(spark: SparkSession, root: str, rows: DataFrame) -> int:
     """Upsert the sessions of ``rows`` into the table at ``root``; returns the new version number."""
     incoming = session_dates(rows)
     students = session_students(rows)
+    exports = rows.select("snapshot_date").distinct()
     current = current_table(spark, root)
     if current is None:
         merged = incoming
     else:
-        old_sessions, old_students = current
+        old_sessions, old_students, old_exports = current
+        exports = old_exports.unionByName(exports).distinct()
         old = old_sessions.select(*[F.col(k).alias(f"_o_{k}") for k in SESSION_KEY], F.col("dates").alias("_o_dates"))
         cond = None
         for k in SESSION_KEY:
@@ -84,6 +87,7 @@ def merge_rows(spark: SparkSession, root: str, rows: DataFrame) -> int:
     base = f"{root}/{VERSION_PREFIX}{version:06d}"
     merged.write.mode("overwrite").parquet(f"{base}/sessions")
     students.write.mode("overwrite").parquet(f"{base}/students")
+    exports.write.mode("overwrite").parquet(f"{base}/exports")
     write_text(spark, f"{base}/_SUCCESS", "")
     return version
 
@@ -94,10 +98,10 @@ def merge_export_dates(spark: SparkSession, root: str, rows: DataFrame, dates: I
         merge_rows(spark, root, rows.where(F.col("snapshot_date") == F.lit(day).cast("date")))
 
 
-def history_view(tables: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Readable history: first/last export, exports, students and whether the latest export lists it."""
-    sessions, students = tables
-    latest = sessions.agg(F.max(F.array_max("dates"))).first()[0]
+def history_view(tables: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """Readable history: first/last export, exports, students and whether the latest merged export lists it."""
+    sessions, students, exports = tables
+    latest = exports.agg(F.max("snapshot_date")).first()[0]
     counts = students.groupBy(*[F.col(k).alias(f"_s_{k}") for k in SESSION_KEY]).agg(
         F.count(F.lit(1)).alias("students")
     )

@@ -6,7 +6,19 @@ from pathlib import Path
 
 import pytest
 
-from backlog.plans import area_report, branch_report, detail, export_views, history, roster_checks
+from backlog.plans import (
+    area_report,
+    backfill,
+    branch_report,
+    detail,
+    detail_views,
+    export_views,
+    history,
+    roster_checks,
+    session_history,
+)
+from backlog.sources import exports, roster
+from backlog.streaming import backlog_counts, first_seen
 from tests.helpers import assert_same_bag, duckdb_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "backlog" / "plans" / "sql"
@@ -21,6 +33,47 @@ CASES = [
     ("session_size_distribution.sql", export_views.students_per_session),
     ("export_file_profile.sql", history.export_file_profile),
     ("branch_session_counts.sql", branch_report.branch_counts),
+    ("closing_labels.sql", detail_views.session_label),
+    ("session_ages.sql", detail_views.session_age),
+    ("age_band_counts.sql", detail_views.pending_age_buckets),
+    ("area_class_type_counts.sql", detail_views.class_type_mix),
+    ("weekday_start_time_counts.sql", detail_views.start_time_profile),
+    ("detail_tabs.sql", area_report.route_tabs),
+    ("tab_reconciliation.sql", area_report.reconcile_tabs),
+    ("teachers_without_area.sql", area_report.unmapped_teachers),
+    ("closing_label_matches.sql", detail_views.closed_label_audit),
+    ("resignation_matches.sql", detail_views.resigned_teacher_audit),
+    ("idle_roster_teachers.sql", detail_views.teachers_without_backlog),
+    ("counted_session_totals.sql", area_report.area_month_totals),
+    ("area_top_teachers.sql", area_report.top_teachers_by_backlog),
+    ("detail_funnel.sql", detail.funnel_counts),
+    ("export_date_flow.sql", history.snapshot_flow),
+    ("late_first_listings.sql", history.late_reported_sessions),
+    ("future_dated_counts.sql", history.future_dated_sessions),
+    ("backlog_months_by_export.sql", history.monthly_backlog_by_snapshot),
+    ("teacher_open_sessions_by_export.sql", history.teacher_backlog_history),
+    ("cleaned_name_spellings.sql", history.name_variants),
+    ("alias_rewrites.sql", history.alias_usage),
+    ("unreadable_session_dates.sql", history.validate_session_dates),
+    ("resolution_lags.sql", history.resolution_lag_by_month),
+    ("branch_distinct_rows.sql", export_views.distinct_sessions),
+    ("rows_without_staff.sql", export_views.exclude_class_type),
+    ("export_date_texts.sql", export_views.parse_date),
+    ("student_pending_sessions.sql", export_views.student_backlog),
+    ("respelled_slots.sql", export_views.double_counted_slots),
+    ("repeated_student_lines.sql", export_views.duplicate_students_in_session),
+    ("cross_channel_slots.sql", export_views.channel_overlap),
+    ("roster_area_findings.sql", roster_checks.roster_validation),
+    ("roster_month_changes.sql", roster_checks.roster_changes),
+    ("roster_month_rows.sql", roster.scan_roster),
+    ("branch_tabless_values.sql", branch_report.branch_unrouted),
+    ("branch_unlisted_teachers.sql", branch_report.branch_teacher_match),
+    ("session_history.sql", session_history.session_history_merge),
+    ("session_first_seen.sql", first_seen.streaming_session_first_seen),
+    ("weekly_backlog_trend.sql", backlog_counts.streaming_backlog_counts),
+    ("area_backlog_per_export.sql", backfill.area_backlog_by_snapshot),
+    ("center_mismatches.sql", detail_views.center_mismatch),
+    ("export_header_layouts.sql", exports.export_header_layouts),
 ]
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Dimension-like inputs (roster, alias and rule lists, per-file headers,
 # per-partition offsets) are broadcast only when they hold at most this many rows.
 BROADCAST_MAX_ROWS = 2_000_000
+# Compressed Parquet input up to this size is broadcast without counting rows first.
+BROADCAST_MAX_INPUT_BYTES = 1 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,12 +55,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large.
+def input_bytes(df: DataFrame) -> int | None:
+    """Bytes of the files ``df`` reads, from file-system metadata; None when it reads no files."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        jpath = jvm.org.apache.hadoop.fs.Path(f)
+        total += jpath.getFileSystem(conf).getFileStatus(jpath).getLen()
+    return total
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_input_bytes: int = BROADCAST_MAX_INPUT_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if it is provably small, else leave it to a shuffle join.
+
+    Small input files prove it without running anything (filters and
+    aggregates only shrink what they read); otherwise the rows are counted,
+    stopping after ``max_rows + 1``, so the check stays cheap even when the
+    side turns out to be large.
     """
+    size = input_bytes(df)
+    if size is not None and size <= max_input_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -141,3 +141,21 @@ def test_repeated_roster_name_repeats_sessions(spark, scratch, data_root):
 def test_missing_roster_month_fails(spark, tables):
     with pytest.raises(MissingRosterMonth):
         load_detail(spark, tables, SNAPSHOT, "2022-12")
+
+
+def test_backfill_writes_once_and_resumes(spark, tables, scratch):
+    from backlog.plans import backfill
+    from backlog.workspace import list_dirs
+
+    root = f"{scratch}/store"
+    first = {tuple(r) for r in backfill.run_backfill(spark, tables, root).collect()}
+    assert first == {(dt.date(2024, 3, 24), "written", 8, 3, 0, 0)}
+    assert list_dirs(spark, root) == ["_run_log", "snapshot_date=2024-03-24"]
+    manifest = spark.read.parquet(f"{root}/snapshot_date=2024-03-24/_manifest")
+    assert {r.tab: r.rows for r in manifest.collect()}["All Area"] == 8
+    import os
+
+    stamp = os.path.getmtime(f"{root}/snapshot_date=2024-03-24/_manifest")
+    again = {tuple(r) for r in backfill.run_backfill(spark, tables, root).collect()}
+    assert again == first
+    assert os.path.getmtime(f"{root}/snapshot_date=2024-03-24/_manifest") == stamp

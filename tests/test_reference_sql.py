@@ -16,6 +16,7 @@ from backlog.plans import (
     history,
     roster_checks,
     session_history,
+    steps,
 )
 from backlog.sources import exports, roster
 from backlog.streaming import backlog_counts, first_seen
@@ -74,6 +75,25 @@ CASES = [
     ("area_backlog_per_export.sql", backfill.area_backlog_by_snapshot),
     ("center_mismatches.sql", detail_views.center_mismatch),
     ("export_header_layouts.sql", exports.export_header_layouts),
+    ("spelling_title_case.sql", steps.title_case),
+    ("spelling_without_notes.sql", steps.strip_parenthetical),
+    ("spelling_single_spaced.sql", steps.collapse_whitespace),
+    ("spelling_trimmed.sql", steps.strip_whitespace),
+    ("rows_without_student_columns.sql", steps.drop_columns),
+    ("offline_projection.sql", steps.select_columns),
+    ("rows_with_teacher.sql", steps.drop_null_rows),
+    ("detail_in_window.sql", steps.trailing_window),
+    ("detail_without_resigned.sql", steps.exclude_teachers),
+    ("detail_months.sql", steps.month_end),
+    ("detail_date_texts.sql", steps.format_date),
+    ("detail_display_headers.sql", steps.rename_columns),
+    ("channels_by_name.sql", steps.union_by_name),
+    ("sessions_with_roster.sql", steps.enrich_roster),
+    ("sessions_not_closed.sql", steps.exclude_sessions),
+    ("normalised_spelling_aliases.sql", steps.apply_aliases),
+    ("stamped_sessions.sql", steps.stamp_snapshot),
+    ("branch_rows_with_branch.sql", steps.fill_default),
+    ("channel_sorted_rows.sql", steps.sort_sessions),
 ]
 
 

@@ -178,7 +178,7 @@ def build_area_report(
     Returns one row per tab (tab, position, rows, written).  Nothing is
     written when a check fails or when ``report_dir`` already exists.
     """
-    guard(spark, report_dir, replace=False)
+    guard(spark, report_dir)
     roster = roster_month(T.read_table(spark, tables_dir, T.ROSTER), month)
     detail = load_detail(spark, tables_dir, snapshot, month).persist()
     routes = area_routes(spark, tables_dir)

@@ -15,6 +15,9 @@ the result; :func:`backlog.sources.exports.empty_columns` reports it per file.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from backlog.operators.joins import route
 from backlog.operators.ordering import number_rows
 from backlog.sources import tables as T
 from backlog.sources.report_writer import RoutedTabs, write_report
-from backlog.workspace import fresh_dir, sized_broadcast
+from backlog.workspace import fresh_dir, list_dirs, path_exists, sized_broadcast
 
 BRANCH_DETAIL_COLUMNS = (
     "teacher", "class_type", "date", "start_time", "level_unit", "service_type",
@@ -93,9 +96,27 @@ def branch_teacher_match(spark: SparkSession, tables_dir: str, snapshot: str = D
     return per_teacher.join(names, F.col("teacher") == F.col("_name"), "left_anti")
 
 
+VERSION_PREFIX = "version="
+
+
+def latest_branch_report(spark: SparkSession, report_dir: str) -> str | None:
+    """Folder of the newest finished branch report below ``report_dir`` (the one that replaced the others)."""
+    versions = [n for n in list_dirs(spark, report_dir)
+                if n.startswith(VERSION_PREFIX) and path_exists(spark, f"{report_dir}/{n}/_manifest/_SUCCESS")]
+    return f"{report_dir}/{max(versions)}" if versions else None
+
+
 def build_branch_report(spark: SparkSession, tables_dir: str, report_dir: str,
                         snapshot: str = DEFAULT_RUN.snapshot) -> DataFrame:
-    """Write the twelve tabs of the branch report (replacing an earlier one); one row per tab."""
+    """Write the twelve tabs of the branch report; one row per tab.
+
+    Each run writes a new ``version=`` folder below ``report_dir`` whose name
+    sorts after the earlier ones, so the newest finished version replaces
+    the earlier report for readers (:func:`latest_branch_report`) without
+    deleting it.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    root = f"{report_dir}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     rows, roster = _inputs(spark, tables_dir, snapshot)
     detail = build_branch_detail(rows, roster).persist()
     routes = T.tab_routes(spark, tables_dir, "branch")
@@ -107,10 +128,10 @@ def build_branch_report(spark: SparkSession, tables_dir: str, report_dir: str,
     counts = {ALL_CENTER_TAB: detail.count(), SUMMARY_TAB: summary.count(), **per_tab}
     order = [ALL_CENTER_TAB, *tabs, SUMMARY_TAB]
     manifest = write_report(
-        spark, report_dir,
+        spark, root,
         single=[(ALL_CENTER_TAB, "all_center", detail), (SUMMARY_TAB, "summary", summary)],
         routed=RoutedTabs(routed, "tab", tabs),
-        order=order, counts=counts, replace=True,
+        order=order, counts=counts,
     )
     return manifest.select("tab", "position", "rows")
 

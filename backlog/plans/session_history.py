@@ -82,12 +82,13 @@ def merge_rows(spark: SparkSession, root: str, rows: DataFrame) -> int:
             ),
         )
         students = old_students.unionByName(students).distinct()
-    versions = _versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
+    # a number no folder has used, finished or not, so no attempt is ever overwritten
+    used = [int(n[len(VERSION_PREFIX):]) for n in list_dirs(spark, root) if n.startswith(VERSION_PREFIX)]
+    version = max(used, default=0) + 1
     base = f"{root}/{VERSION_PREFIX}{version:06d}"
-    merged.write.mode("overwrite").parquet(f"{base}/sessions")
-    students.write.mode("overwrite").parquet(f"{base}/students")
-    exports.write.mode("overwrite").parquet(f"{base}/exports")
+    merged.write.mode("errorifexists").parquet(f"{base}/sessions")
+    students.write.mode("errorifexists").parquet(f"{base}/students")
+    exports.write.mode("errorifexists").parquet(f"{base}/exports")
     write_text(spark, f"{base}/_SUCCESS", "")
     return version
 

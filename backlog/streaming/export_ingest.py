@@ -5,9 +5,9 @@ the header after some data lines included.  Every arriving line of an
 export file is stored under its batch id; a data line is parsed in the
 first batch in which both it and its file's header are present, i.e. in
 batch max(line batch, header batch).  Until then it is simply held in the
-stored lines.  Parsed rows and quarantined lines are written under the
-batch id that produced them, so a batch replayed after a stop overwrites
-its own output and no row appears twice.
+stored lines.  Parsed rows and quarantined lines are written once under the
+batch id that produced them, so a batch replayed after a stop finds its
+output already there and no row appears twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from backlog.sources import exports as X
 from backlog.sources import tables as T
 from backlog.streaming.source import drain, read_stream
-from backlog.workspace import fresh_dir, path_exists
+from backlog.workspace import first_attempts, fresh_dir, list_dirs, read_attempts, write_once
 
 
 def _process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -26,13 +26,15 @@ def _process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     lines = batch.where(X.is_export_file() & (F.col("line_no") >= X.HEADER_LINE)).select(
         "snapshot_date", "file_name", "line_no", "line"
     )
-    lines.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{root}/lines/batch_id={batch_id}")
-    touched = [r[0] for r in lines.select("snapshot_date").distinct().collect()]
+    written = write_once(lines, f"{root}/lines/batch_id={batch_id}", ("snapshot_date",))
+    touched = [d.split("=", 1)[1] for d in list_dirs(spark, written) if d.startswith("snapshot_date=")]
     if not touched:
         return
-    stored = spark.read.parquet(f"{root}/lines").where(
-        F.col("snapshot_date").isin([F.lit(d) for d in touched]) & (F.col("batch_id") <= batch_id)
-    )
+    base = f"{root}/lines"
+    folders = [p for name, p in first_attempts(spark, base, "batch_id=") if int(name.split("=", 1)[1]) <= batch_id]
+    stored = read_attempts(spark, base, folders).where(
+        F.col("snapshot_date").isin([F.lit(d).cast("date") for d in touched])
+    ).drop("attempt")
     heads = X.headers(stored).join(
         stored.where(F.col("line_no") == X.HEADER_LINE).select("snapshot_date", "file_name", F.col("batch_id").alias("_hb")),
         ["snapshot_date", "file_name"],
@@ -40,10 +42,9 @@ def _process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     data = X.data_lines(stored).withColumnRenamed("batch_id", "_lb")
     joined = data.join(heads.select("snapshot_date", "file_name", "_hb"), ["snapshot_date", "file_name"])
     due = joined.where(F.greatest(F.col("_lb"), F.col("_hb")) == batch_id).drop("_lb", "_hb")
-    split = X.split_against(due, heads)
-    parsed, bad = X.parse_split(split)
-    parsed.write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+    parsed, bad = X.parse_split(X.split_against(due, heads))
+    write_once(parsed, f"{root}/rows/batch_id={batch_id}")
+    write_once(bad, f"{root}/quarantine/batch_id={batch_id}")
 
 
 def run_export_ingest(spark: SparkSession, source_path: str, root: str,
@@ -57,16 +58,17 @@ def run_export_ingest(spark: SparkSession, source_path: str, root: str,
 
 def read_rows(spark: SparkSession, root: str, kind: str = "rows") -> DataFrame:
     """Parsed rows (``rows``) or quarantined lines (``quarantine``) written so far."""
-    path = f"{root}/{kind}"
     if kind == "rows":
         cols = ["snapshot_date", "file_name", "line_no", *X.FIELD_NAMES]
         empty = "snapshot_date date, file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in X.FIELD_NAMES)
     else:
         cols = ["snapshot_date", "file_name", "line_no", "line", "expected"]
         empty = "snapshot_date date, file_name string, line_no bigint, line string, expected int"
-    if not path_exists(spark, path):
+    base = f"{root}/{kind}"
+    stored = read_attempts(spark, base, [p for _, p in first_attempts(spark, base, "batch_id=")])
+    if stored is None:
         return spark.createDataFrame([], empty)
-    return spark.read.parquet(path).select(*cols)
+    return stored.select(*cols)
 
 
 def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

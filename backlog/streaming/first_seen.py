@@ -3,8 +3,8 @@
 Streaming aggregation keeps the least export date per session key in the
 stream's state store (checkpointed, so a restart resumes it).  Each
 micro-batch emits only the sessions it created or moved to an earlier date
-(update mode); those rows are stored under the batch id, so a replayed
-batch overwrites its own output.  The table of first-seen dates is the least
+(update mode); those rows are stored once under the batch id, so a
+replayed batch finds its output already there.  The table of first-seen dates is the least
 emitted date per session, which is the final state even when an older
 export arrives after newer ones.
 """
@@ -18,11 +18,11 @@ from backlog.config import SESSION_KEY
 from backlog.operators.dedup import kept_session_rows
 from backlog.sources import tables as T
 from backlog.streaming.source import drain, read_stream
-from backlog.workspace import fresh_dir, path_exists
+from backlog.workspace import first_attempts, fresh_dir, read_attempts, write_once
 
 
 def _store(updates: DataFrame, batch_id: int, root: str) -> None:
-    updates.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+    write_once(updates, f"{root}/updates/batch_id={batch_id}")
 
 
 def run_first_seen(spark: SparkSession, source_path: str, root: str,
@@ -37,12 +37,13 @@ def run_first_seen(spark: SparkSession, source_path: str, root: str,
 
 def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """One row per session with the least first-seen date emitted so far."""
-    path = f"{root}/updates"
-    if not path_exists(spark, path):
+    base = f"{root}/updates"
+    stored = read_attempts(spark, base, [p for _, p in first_attempts(spark, base, "batch_id=")])
+    if stored is None:
         return spark.createDataFrame(
             [], "teacher string, class_type string, date string, start_time string, first_seen date"
         )
-    return spark.read.parquet(path).groupBy(*SESSION_KEY).agg(F.min("first_seen").alias("first_seen"))
+    return stored.groupBy(*SESSION_KEY).agg(F.min("first_seen").alias("first_seen"))
 
 
 def streaming_session_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,6 +108,59 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+ATTEMPT_PREFIX = "attempt="
+
+
+def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the finished write attempts (with ``_SUCCESS``) below ``folder``, oldest name first."""
+    return [
+        f"{folder}/{name}" for name in list_dirs(spark, folder)
+        if name.startswith(ATTEMPT_PREFIX) and path_exists(spark, f"{folder}/{name}/_SUCCESS")
+    ]
+
+
+def write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = (), single_file: bool = False) -> str:
+    """Write ``df`` below ``folder`` unless an earlier attempt already finished; return the attempt path.
+
+    Used for results that are the same whenever they are recomputed (a
+    micro-batch replayed after a stop, a retried step).  Each attempt gets a
+    new ``attempt=`` folder, so nothing is ever overwritten or deleted; an
+    attempt that stopped half-way has no ``_SUCCESS`` and is ignored by
+    readers, which take the first finished attempt.
+    """
+    spark = df.sparkSession
+    done = complete_attempts(spark, folder)
+    if done:
+        return done[0]
+    path = f"{folder}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+    out = df.coalesce(1) if single_file else df
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def first_attempts(spark: SparkSession, base: str, prefix: str) -> list[tuple[str, str]]:
+    """(folder name, first finished attempt path) for each ``prefix*`` folder directly below ``base``."""
+    out = []
+    for name in list_dirs(spark, base):
+        if name.startswith(prefix):
+            done = complete_attempts(spark, f"{base}/{name}")
+            if done:
+                out.append((name, done[0]))
+    return out
+
+
+def read_attempts(spark: SparkSession, base: str, paths: list[str]) -> DataFrame | None:
+    """One scan over the given attempt folders below ``base``; their folder keys become columns."""
+    if not paths:
+        return None
+    return spark.read.option("basePath", base).parquet(*paths)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file through the Hadoop file system."""
     jvm = spark.sparkContext._jvm

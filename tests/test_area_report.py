@@ -151,11 +151,10 @@ def test_backfill_writes_once_and_resumes(spark, tables, scratch):
     first = {tuple(r) for r in backfill.run_backfill(spark, tables, root).collect()}
     assert first == {(dt.date(2024, 3, 24), "written", 8, 3, 0, 0)}
     assert list_dirs(spark, root) == ["_run_log", "snapshot_date=2024-03-24"]
-    manifest = spark.read.parquet(f"{root}/snapshot_date=2024-03-24/_manifest")
+    folder = f"{root}/snapshot_date=2024-03-24"
+    [attempt] = list_dirs(spark, folder)
+    manifest = spark.read.parquet(f"{folder}/{attempt}/_manifest")
     assert {r.tab: r.rows for r in manifest.collect()}["All Area"] == 8
-    import os
-
-    stamp = os.path.getmtime(f"{root}/snapshot_date=2024-03-24/_manifest")
     again = {tuple(r) for r in backfill.run_backfill(spark, tables, root).collect()}
     assert again == first
-    assert os.path.getmtime(f"{root}/snapshot_date=2024-03-24/_manifest") == stamp
+    assert list_dirs(spark, folder) == [attempt]  # the finished date was skipped, nothing rewritten

@@ -60,3 +60,19 @@ def test_report_round_trip(spark, data_root, scratch):
     assert written.select(*cols).exceptAll(expected).count() == 0
     assert expected.exceptAll(written.select(*cols)).count() == 0
     assert tabs.where(F.col("tab") == "Online").count() == manifest["Online"][0]
+
+
+def test_write_once_skips_finished_and_ignores_stopped_attempts(spark, scratch):
+    import os
+
+    from backlog.workspace import complete_attempts, write_once
+
+    folder = f"{scratch}/out"
+    os.makedirs(f"{folder}/attempt=0stopped/_temporary")  # an attempt that stopped before finishing
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    first = write_once(df, folder)
+    assert first != f"{folder}/attempt=0stopped"
+    assert write_once(spark.createDataFrame([(9,)], "x int"), folder) == first  # finished: left as it is
+    assert complete_attempts(spark, folder) == [first]
+    assert sorted(r.x for r in spark.read.parquet(first).collect()) == [1, 2]
+    assert os.path.isdir(f"{folder}/attempt=0stopped")  # nothing deleted

@@ -94,6 +94,9 @@ CASES = [
     ("stamped_sessions.sql", steps.stamp_snapshot),
     ("branch_rows_with_branch.sql", steps.fill_default),
     ("channel_sorted_rows.sql", steps.sort_sessions),
+    ("backlog_pivot.sql", area_report.backlog_summary),
+    ("area_report_tabs.sql", area_report.area_report),
+    ("branch_report_tabs.sql", branch_report.branch_report),
 ]
 
 

@@ -97,6 +97,7 @@ CASES = [
     ("backlog_pivot.sql", area_report.backlog_summary),
     ("area_report_tabs.sql", area_report.area_report),
     ("branch_report_tabs.sql", branch_report.branch_report),
+    ("report_status_per_export.sql", backfill.area_report_backfill),
 ]
 
 

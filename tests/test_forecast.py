@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from backlog.plans import forecast
@@ -32,7 +33,7 @@ def test_backlog_forecast_tracks_held_out_weeks(spark, data_root):
     cut = dates[-5]
     fc = forecast.forecast_areas(series, horizon=4, last_date=cut.isoformat())
     actual = series.where(F.col("snapshot_date") > F.lit(cut)).withColumn(
-        "weeks_ahead", F.dense_rank().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("snapshot_date")))
+        "weeks_ahead", F.dense_rank().over(Window.orderBy("snapshot_date")))
     joined = fc.join(actual, ["teacher_area", "weeks_ahead"], "inner")
     total_actual = joined.agg(F.sum("open")).first()[0]
     total_error = joined.agg(F.sum(F.abs(F.col("open_sessions") - F.col("open")))).first()[0]

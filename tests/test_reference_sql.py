@@ -14,6 +14,7 @@ from backlog.plans import (
     detail_views,
     export_views,
     history,
+    name_matching,
     roster_checks,
     session_history,
     steps,
@@ -98,6 +99,7 @@ CASES = [
     ("area_report_tabs.sql", area_report.area_report),
     ("branch_report_tabs.sql", branch_report.branch_report),
     ("report_status_per_export.sql", backfill.area_report_backfill),
+    ("spelling_components.sql", name_matching.teacher_name_clusters),
 ]
 
 

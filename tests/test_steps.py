@@ -76,3 +76,11 @@ def test_write_once_skips_finished_and_ignores_stopped_attempts(spark, scratch):
     assert complete_attempts(spark, folder) == [first]
     assert sorted(r.x for r in spark.read.parquet(first).collect()) == [1, 2]
     assert os.path.isdir(f"{folder}/attempt=0stopped")  # nothing deleted
+
+
+def test_pivot_without_counted_rows(spark):
+    from backlog.operators.aggregates import pivot_months
+
+    empty = spark.createDataFrame([], "teacher_area string, teacher string, month date, sessions bigint")
+    out = pivot_months(empty)
+    assert out.columns == ["teacher_area", "teacher"] and out.count() == 0

@@ -158,3 +158,12 @@ def test_backfill_writes_once_and_resumes(spark, tables, scratch):
     again = {tuple(r) for r in backfill.run_backfill(spark, tables, root).collect()}
     assert again == first
     assert list_dirs(spark, folder) == [attempt]  # the finished date was skipped, nothing rewritten
+
+
+def test_export_date_without_rows_gives_an_empty_complete_report(spark, data_root, scratch):
+    root = f"{scratch}/empty"
+    manifest = area_report.build_area_report(spark, f"{data_root}/sf0.001", root, "2020-01-06", MONTH, "2020-01-06")
+    rows = [tuple(r) for r in manifest.orderBy("position").collect()]
+    assert [r[0] for r in rows] == ["Summary", "All Area", "JKT 1", "JKT 2", "JKT 3", "SBY", "BDG", "Online", "Other"]
+    assert {(r[2], r[3]) for r in rows} == {(0, True)}
+    assert spark.read.parquet(f"{root}/tabs/tab=Online").count() == 0

@@ -55,6 +55,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, kind: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a new Parquet table below the shared folder and read it back.
+
+    Like ``cut_lineage``, but columnar: later steps read only the columns they
+    use.  The known schema is given to the reader, so a table without rows
+    reads back as an empty table.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, kind)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def input_bytes(df: DataFrame) -> int | None:
     """Bytes of the files ``df`` reads, from file-system metadata; None when it reads no files."""
     files = df.inputFiles()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backlog.sources.tables import read_table
-from backlog.workspace import store
+from backlog.workspace import sized_broadcast, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -54,46 +54,79 @@ def due_time(share: Column, opening: Column, closing: Column) -> Column:
     return 2 * area / (opening + F.sqrt(opening * opening + 2 * (closing - opening) * area))
 
 
-def mixed_documents(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """Each document's ``carry`` columns as struct ``doc``, its size, source_size, target, taken and positions.
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``of``, the source, and ``key``, the document's place in the random order."""
+    return docs.select("*", F.struct("source").alias("of"), F.xxhash64("doc_id", "source", "text").alias("key"))
 
-    ``positions`` has one entry for each time the mix takes the document.
+
+def bucket_of(key: Column) -> Column:
+    """The bucket of the random order that holds a key, counted from 0."""
+    return F.floor((key / 2.0**64 + 0.5) * F.col("buckets"))
+
+
+def mix_schedule(sizes: DataFrame) -> DataFrame:
+    """One row per source (``of``): its size, target, weights and, bucket by bucket, the words before it.
+
+    ``sizes`` has one row per document (of, key, size).  A pass over the source
+    takes the documents up to its last key in ``until``.
     """
-    key = F.xxhash64("doc_id", "source", "text")
-    rows = store(docs.select(F.struct(*carry).alias("doc"), "source", key.alias("key"), F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sized_texts")
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    sources = sizes.groupBy("of").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    place = F.row_number().over(Window.orderBy(F.col("of.source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), (place % len(WEIGHTS) + 1).cast("int"))
     # Sources given more weight open the training; all end on equal terms.
-    targets = store(source_targets(sources.withColumn("weight", weight)).select(
-        F.struct("source").alias("of"), "source_size", "target", F.col("weight").alias("opening"),
-        F.lit(1.0).alias("closing"), F.ceil(F.col("n") / BUCKET_ROWS).alias("buckets")), "source_targets")
-    bucket = F.floor((F.col("key") / 2.0**64 + 0.5) * F.col("buckets"))
-    rows = rows.withColumn("of", F.struct("source")).join(targets, "of").withColumn("bucket", bucket)
-
-    sums = rows.groupBy("of", "bucket").agg(F.sum("size").alias("words"))
+    targets = store(source_targets(sources.withColumn("weight", weight).withColumn("source", F.col("of.source"))).select(
+        "of", "source_size", "target", F.col("weight").alias("opening"), F.lit(1.0).alias("closing"),
+        F.ceil(F.col("n") / BUCKET_ROWS).alias("buckets")), "source_targets")
+    rows = sizes.join(targets, "of").withColumn("bucket", bucket_of(F.col("key")))
     earlier = Window.partitionBy("of").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select("of", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
+    starts = store(rows.groupBy("of", "bucket").agg(F.sum("size").alias("words")).select(
+        "of", "bucket", "words", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start")), "source_buckets")
     within = Window.partitionBy("of", "bucket").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, ["of", "bucket"])
+    middle = F.col("start") + F.coalesce("before", F.lit(0)) + F.col("size") / 2
+    until = (rows.withColumn("before", F.sum("size").over(within)).join(starts, ["of", "bucket"])
+             .groupBy("of").agg(F.array(*(
+                 F.max(F.when(p * F.col("source_size") + middle <= F.col("target"), F.col("key")))
+                 for p in range(MOST_PASSES))).alias("until")))
+    return store(starts.join(targets, "of").join(until, "of"), "mix_schedule")
+
+
+def positioned(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add the schedule's columns and ``positions``, one for each time the mix takes the row.
+
+    ``rows`` has of, key and has_words.  Between the exact totals at the ends of
+    a bucket, the words before a document follow from its key.
+    """
+    buckets = schedule.select("of", "buckets").distinct()
+    at = rows.join(F.broadcast(buckets), "of").withColumn("bucket", bucket_of(F.col("key"))).drop("buckets")
+    joined = at.join(sized_broadcast(schedule), ["of", "bucket"])
+    inside = (F.col("key") / 2.0**64 + 0.5) * F.col("buckets") - F.col("bucket")
+    share = [(p * F.col("source_size") + F.col("start") + inside * F.col("words")) / F.col("target")
+             for p in range(MOST_PASSES)]
+    times = [F.when(F.col("has_words") & (F.col("key") <= F.col("until")[p]),
+                    due_time(F.least(s, F.lit(1.0)), F.col("opening"), F.col("closing"))) for p, s in enumerate(share)]
+    return joined.withColumn("positions", F.filter(F.array(*times), lambda t: t.isNotNull()))
+
 
-    middle = [p * F.col("source_size") + F.col("start") + F.col("before") + F.col("size") / 2 for p in range(MOST_PASSES)]
-    positions = F.filter(F.array(*(
-        F.when((F.col("size") > 0) & (m <= F.col("target")),
-               due_time(m / F.col("target"), F.col("opening"), F.col("closing"))) for m in middle)), lambda t: t.isNotNull())
-    return placed.withColumn("positions", positions).select(
-        "doc", "key", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions")
+def sizes_of(docs: DataFrame) -> DataFrame:
+    """One stored row per document: doc_id, of, key and size in words."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return store(keyed(docs.select("doc_id", "source", "text")).select("doc_id", "of", "key", words.alias("size")),
+                 "sized_texts")
 
 
 def training_order(docs: DataFrame) -> DataFrame:
     """The documents the mix takes, each as often as it is taken, sorted by training position."""
-    due = mixed_documents(docs, docs.columns).select("doc", "key", F.explode("positions").alias("position"))
+    schedule = mix_schedule(sizes_of(docs))
+    rows = keyed(docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text")).select(
+        "doc", "of", "key", F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("has_words"))
+    due = positioned(rows, schedule).select("doc", "key", F.explode("positions").alias("position"))
     return due.orderBy("position", "key").select("doc.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of every document, in order of first use; those it leaves out follow."""
-    found = mixed_documents(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    sizes = sizes_of(read_table(spark, tables_dir, "documents"))
+    found = positioned(sizes.withColumn("has_words", F.col("size") > 0), mix_schedule(sizes))
     first = F.coalesce(F.get("positions", 0), F.lit(2.0) + F.col("key") / 2.0**64)
-    return found.orderBy(first, "key").select("doc.doc_id", "size", "source_size", "target", "taken", "positions")
+    return found.orderBy(first, "key").select(
+        "doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlog.sources.tables import read_table
-from backlog.workspace import store
+from backlog.workspace import sized_broadcast, store
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -92,19 +92,33 @@ def rejected_hosts(docs: DataFrame) -> DataFrame:
     return hosts.where(F.greatest(*map(shrunken, rules)) > HOST_LIMIT).select("host")
 
 
-def judged(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """Each document's ``carry`` columns as struct ``doc``, its measures, base_failed and kept."""
+def judged(measures: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Measured documents with base_failed and kept."""
     rules = broken_rules()
-    measures = store(measured(docs, carry), "measured_texts")
     # Stored, so that its size is known when the join is planned.
-    rejected = store(rejected_hosts(measures).withColumn("rejected", F.lit(True)), "rejected_hosts")
+    hosts = store(rejected.select(F.col("host").alias("bad_host"), F.lit(True).alias("rejected")), "rejected_hosts")
     found = measures.withColumn("base_failed", rules["too_short"] | rules["repetitive"])
-    found = found.join(rejected.withColumnRenamed("host", "bad_host"), F.col("host").eqNullSafe(F.col("bad_host")), "left")
+    found = found.join(hosts, F.col("host").eqNullSafe(F.col("bad_host")), "left")
     return found.withColumn("kept", ~F.col("base_failed") & F.col("rejected").isNull()).drop("bad_host", "rejected")
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are kept.
+
+    The measures are stored without the texts; the rows that fail are then left
+    out by a hash of their content, which decides the verdict.
+    """
+    key = [F.xxhash64("text", "source").alias("fail_a"), F.xxhash64(F.lit(1), "source", "text").alias("fail_b")]
+    keyed = docs.select(F.struct("*").alias("doc"), "source", "text", *key)
+    measures = store(measured(keyed, ["fail_a", "fail_b"]), "measured_texts")
+    failed = judged(measures, rejected_hosts(measures)).where("not kept").select("doc.*").distinct()
+    failed = sized_broadcast(store(failed, "failed_texts"))
+    return keyed.join(failed, ["fail_a", "fail_b"], "left_anti").select("doc.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document; its source is its host."""
-    found = judged(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    measures = store(measured(read_table(spark, tables_dir, "documents"), ["doc_id"]), "measured_texts")
+    found = judged(measures, rejected_hosts(measures))
     return found.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from backlog.llm.components import connected
 from backlog.llm.text_arrays import groups, mixed, shingle_hashes
 from backlog.sources.tables import read_table
-from backlog.workspace import store
+from backlog.workspace import sized_broadcast, store
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -163,7 +163,8 @@ def exact_links(groups_of: DataFrame, texts: DataFrame) -> DataFrame:
     compared once more with every part.
     """
     sizes = groups_of.groupBy("root").agg(F.count("*").alias("n"))
-    members = store(groups_of.join(sizes, "root").join(texts, "node").select(
+    alike = store(groups_of.join(sizes, "root"), "alike_nodes")
+    members = store(texts.join(sized_broadcast(alike), "node").select(
         "root", "node", "text", "n", F.ceil(F.col("n") / CROWDED).alias("parts")), "alike_texts")
 
     def compared(rows: DataFrame, everywhere) -> DataFrame:
@@ -184,8 +185,8 @@ def exact_links(groups_of: DataFrame, texts: DataFrame) -> DataFrame:
     return first.unionByName(store(again, "similar_texts"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` (as struct ``doc``) with n_shingles, component_id and ``first``.
+def grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` as (row, doc, n_shingles), and for each row its (row, component_id, first).
 
     ``first`` is true for one row of each component: the one with the smallest
     doc_id, and one of them if that id is repeated.
@@ -207,11 +208,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("head"))
     found = placed.join(heads, "root").select(
         "row", F.col("head.doc_id").alias("component_id"), (F.col("row") == F.col("head.row")).alias("first"))
-    return rows.select("row", "doc", F.col("sketch.size").alias("n_shingles")).join(found, "row").drop("row")
+    return rows.select("row", "doc", F.col("sketch.size").alias("n_shingles")), found
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each component."""
+    rows, found = grouped(docs)
+    others = store(found.where("not first").select("row"), "near_duplicate_rows")
+    return rows.join(sized_broadcast(others), "row", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its set size and the smallest doc_id of its component; that document is kept."""
-    found = near_duplicate_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return found.select("doc.doc_id", "n_shingles", "component_id",
-                        F.col("doc.doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    rows, found = grouped(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return rows.join(found, "row").select("doc.doc_id", "n_shingles", "component_id",
+                                          F.col("doc.doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 
 from backlog.llm.benchmark_overlap import overlaps
 from backlog.llm.curriculum import training_order
-from backlog.llm.host_quality import judged
-from backlog.llm.near_duplicates import near_duplicate_groups
+from backlog.llm.host_quality import good_documents
+from backlog.llm.near_duplicates import without_near_duplicates
 from backlog.llm.placement import placed
 from backlog.sources.tables import read_table
 from backlog.workspace import store
 
 
-def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def passing_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, from hosts that do."""
-    return judged(docs, docs.columns).where("kept").select("doc.*")
+    return good_documents(docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    return near_duplicate_groups(docs).where("first").select("doc.*")
+    return without_near_duplicates(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def on_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 STAGES = [
-    ("quality", good_documents),
+    ("quality", passing_documents),
     ("near_duplicates", one_of_each_group),
     ("benchmark", without_benchmark),
     ("mix", mixed_by_source),

@@ -12,7 +12,7 @@ history; the model is a small table joined to the open sessions.
 *Backlog forecast*: open sessions per area for the next weekly exports.
 Per area the backlog follows a flow: sessions carried over from one export
 to the next, plus arrivals.  The carry-over rate and the mean arrivals of
-the recent exports give ``open[h] = rate * open[h-1] + arrivals``.
+the exports give ``open[h] = rate * open[h-1] + arrivals``.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from backlog.sources import tables as T
 from backlog.workspace import sized_broadcast
 
 PRIOR_WEIGHT = 20.0  # examples' worth of weight given to the coarser level's share
-MAX_AGE_WEEKS = 52
-MAX_LISTED = 12
 
 
 def _listed_history(rows: DataFrame) -> DataFrame:
@@ -46,9 +44,9 @@ def _listed_history(rows: DataFrame) -> DataFrame:
 
 def _features(df: DataFrame) -> DataFrame:
     age = F.datediff("snapshot_date", try_parse_export_date("date"))
-    age_weeks = F.when(age.isNull(), F.lit(-1)).otherwise(F.least(F.greatest(F.floor(age / 7), F.lit(-1)), F.lit(MAX_AGE_WEEKS)))
+    age_weeks = F.when(age.isNull(), F.lit(-1)).otherwise(F.greatest(F.floor(age / 7), F.lit(-1)))
     return df.withColumn("age_weeks", age_weeks.cast("int")).withColumn(
-        "listed_cell", F.least(F.col("listed_before"), F.lit(MAX_LISTED)).cast("int")
+        "listed_cell", F.col("listed_before").cast("int")
     ).withColumn("class_cell", F.coalesce(F.col("class_type"), F.lit("")))
 
 
@@ -119,7 +117,7 @@ def area_series(rows: DataFrame, roster: DataFrame, aliases: DataFrame) -> DataF
     )
 
 
-def forecast_areas(series: DataFrame, horizon: int = 4, recent: int = 8, last_date: str | None = None) -> DataFrame:
+def forecast_areas(series: DataFrame, horizon: int = 4, last_date: str | None = None) -> DataFrame:
     """Flow forecast of open sessions per area for ``horizon`` weekly exports after ``last_date``."""
     if last_date is not None:
         series = series.where(F.col("snapshot_date") <= F.lit(last_date).cast("date"))
@@ -128,14 +126,13 @@ def forecast_areas(series: DataFrame, horizon: int = 4, recent: int = 8, last_da
     ranked = series.withColumn("_k", F.row_number().over(w)).withColumn(
         "_prev_open", F.lead("open").over(w)
     )
-    recent_rows = ranked.where((F.col("_k") <= recent) & F.col("_prev_open").isNotNull())
-    fit = recent_rows.groupBy("teacher_area").agg(
+    fit = ranked.where(F.col("_prev_open").isNotNull()).groupBy(F.col("teacher_area").alias("_area")).agg(
         (F.sum("carried") / F.greatest(F.sum("_prev_open"), F.lit(1))).alias("carry_rate"),
         F.avg(F.col("open") - F.col("carried")).alias("arrivals"),
     )
     start = ranked.where(F.col("_k") == 1).select("teacher_area", F.col("snapshot_date").alias("_last"),
                                                  F.col("open").alias("_open"))
-    steps = start.join(fit, "teacher_area", "left").withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    steps = start.join(fit, F.col("teacher_area").eqNullSafe(F.col("_area")), "left").withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     rate = F.coalesce(F.col("carry_rate"), F.lit(1.0))
     arrivals = F.coalesce(F.col("arrivals"), F.lit(0.0))
     power = F.pow(rate, F.col("weeks_ahead"))

@@ -222,10 +222,9 @@ def unreadable_dates(rows: DataFrame) -> DataFrame:
 def validate_session_dates(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Write the export lines with unreadable session dates to a quarantine table and return it."""
     path = quarantine_dir or fresh_dir(spark, "quarantine/session_dates")
-    unreadable_dates(_all_rows(spark, tables_dir)).hint("rebalance", "snapshot_date").write.mode(
-        "errorifexists"
-    ).partitionBy("snapshot_date").parquet(path)
-    return spark.read.parquet(path).select("snapshot_date", "file_name", "line_no", "date")
+    found = unreadable_dates(_all_rows(spark, tables_dir))
+    found.hint("rebalance", "snapshot_date").write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select("snapshot_date", "file_name", "line_no", "date")
 
 
 def resolution_lag_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def roster_validation(spark: SparkSession, tables_dir: str, findings_dir: str |
     path = findings_dir or fresh_dir(spark, "validation/roster")
     findings = roster_findings(_roster(spark, tables_dir), T.tab_routes(spark, tables_dir, "area"))
     findings.hint("rebalance", "roster_month").write.mode("errorifexists").partitionBy("roster_month").parquet(path)
-    return spark.read.parquet(path).select(
+    return spark.read.schema(findings.schema).parquet(path).select(
         "roster_month", "coco_teacher_name", "teacher_area", "problem", "entries"
     )
 

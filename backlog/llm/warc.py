@@ -32,7 +32,7 @@ PAGES_PER_ARCHIVE = 10_000
 LONGEST_HEAD = 1 << 16
 PAGE_URN = "urn:page:"
 
-START = re.compile(rb"(?:\A|(?<=\n))WARC/1\.[01]\r\n|\x1f\x8b\x08")
+START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 RECORD = pa.schema([
     ("file", pa.string()), ("begin", pa.int64()), ("end", pa.int64()), ("problem", pa.string()),
     ("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),

@@ -30,6 +30,8 @@ NAMES = re.compile(r"passw|secret|token|api_?key", re.A | re.I)
 KINDS = ("assign", "access", "hex", "field")
 #: Texts with and without secrets that the field learns from.
 SAMPLE = 200
+#: Longer texts are scanned like all others, but not learned from.
+LONGEST_SAMPLE = 1 << 16
 OUTSIDE, BEGIN, INSIDE = range(3)
 LEAST_SECRET = 16
 #: Tokens of text on either side of a secret from which the field learns.
@@ -198,7 +200,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """Every document's doc_id and ``found``: its spans as text, and whether patterns or the field found them."""
     with_name = F.coalesce(F.col("text").rlike(r"(?i)passw|secret|token|api_?key|[0-9a-f]{24}"), F.lit(False))
     order = F.xxhash64("doc_id", "text")
-    sample = [docs.where(with_name == wanted).select(F.substring("text", 1, 1 << 16).alias("text"), order.alias("o"))
+    sample = [docs.where((with_name == wanted) & (F.length("text") <= LONGEST_SAMPLE)).select("text", order.alias("o"))
               .orderBy("o").limit(SAMPLE) for wanted in (True, False)]
     tagged = stretches([r.text or "" for part in sample for r in part.collect()])
     model = docs.sparkSession.sparkContext.broadcast(learned(*tagged) if tagged else None)

@@ -1,5 +1,6 @@
 """Command line: run a report for one export date, or the backfill, against a folder of tables.
 
+    python -m backlog ingest        --tables DIR
     python -m backlog area-report   --tables DIR --out DIR --snapshot 2024-03-25 --month 2024-02
     python -m backlog branch-report --tables DIR --out DIR --snapshot 2024-03-25
     python -m backlog backfill      --tables DIR --out DIR
@@ -23,12 +24,12 @@ from backlog.config import DEFAULT_RUN
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m backlog", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("area-report", "branch-report", "backfill", "summary"):
+    for name in ("ingest", "area-report", "branch-report", "backfill", "summary"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder holding pending_rows.parquet, roster.parquet, ...")
-        if name != "summary":
+        if name not in ("ingest", "summary"):
             p.add_argument("--out", required=True, help="report folder (backfill: report store)")
-        if name != "backfill":
+        if name not in ("ingest", "backfill"):
             p.add_argument("--snapshot", default=DEFAULT_RUN.snapshot, help="export date, YYYY-MM-DD")
         if name in ("area-report", "summary"):
             p.add_argument("--month", default=DEFAULT_RUN.roster_month, help="roster month, YYYY-MM")
@@ -36,7 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"backlog {args.command}").getOrCreate()
-    if args.command == "area-report":
+    if args.command == "ingest":
+        from backlog.sources.exports import add_pending_rows
+
+        result = add_pending_rows(spark, args.tables)
+    elif args.command == "area-report":
         from backlog.plans.area_report import build_area_report
 
         result = build_area_report(spark, args.tables, args.out, args.snapshot, args.month, args.as_of or args.snapshot)

@@ -14,29 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backlog.config import SESSION_KEY
-from backlog.workspace import sized_broadcast
-
-
-# Source order packed into one bigint: the file's rank in binary name order above, the line below.
-_LINE_BITS = 40
-
-
-def source_order(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows with ``_src``, file table) where ``_src`` orders rows by (file_name, line_no).
-
-    The file table has one row per distinct file name with its rank; it is
-    broadcast after a size check, so the order becomes a plain bigint that a
-    hash aggregate can take the minimum of.
-    """
-    files = rows.select("file_name").distinct()
-    # one row per export file: a handful per export date
-    ranked = sized_broadcast(files.withColumn("_file_rank", F.dense_rank().over(Window.orderBy("file_name"))))
-    src = F.col("_file_rank").cast("long") * F.lit(1 << _LINE_BITS) + F.col("line_no")
-    return rows.join(ranked, "file_name").withColumn("_src", src), ranked
 
 
 def first_per_session(
@@ -53,13 +34,8 @@ def first_per_session(
     Exact re-delivered copies share file and line, so they cannot change the pick.
     """
     if not carry and not count_students:
-        ordered, ranked = source_order(rows)
-        firsts = ordered.groupBy(*key).agg(F.min("_src").alias("_src"))
-        rank = F.shiftright(F.col("_src"), _LINE_BITS)
-        line = F.col("_src").bitwiseAND(F.lit((1 << _LINE_BITS) - 1))
-        return firsts.join(ranked, rank == F.col("_file_rank")).select(
-            *[F.col(k) for k in key], F.col("file_name"), line.alias("line_no")
-        )
+        # A hash aggregate over the lines leaves about one row per session for the comparison of file names.
+        rows = rows.groupBy(*key, "file_name").agg(F.min("line_no").alias("line_no"))
     first = F.min(F.struct(F.col("file_name"), F.col("line_no"), *[F.col(c) for c in carry]))
     aggs = [first.alias("_first")]
     if count_students:
@@ -71,6 +47,11 @@ def first_per_session(
     return out.select(*cols)
 
 
+def session_keys(rows: DataFrame, key: Sequence[str] = SESSION_KEY) -> DataFrame:
+    """Each session key once, for results that do not depend on which export row came first."""
+    return rows.select(*key).distinct()
+
+
 def distinct_sessions(rows: DataFrame) -> DataFrame:
     """Whole-row distinct of the branch report's projection, per channel.
 

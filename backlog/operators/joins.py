@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backlog.functions.text import normalize_name
-from backlog.workspace import sized_broadcast
+from backlog.workspace import sized_broadcast, store
 
 
 def apply_aliases(df: DataFrame, aliases: DataFrame, c: str = "teacher") -> DataFrame:
@@ -46,11 +46,13 @@ def name_map(raw_names: DataFrame, aliases: DataFrame, c: str = "teacher") -> Da
 def with_clean_name(df: DataFrame, aliases: DataFrame, src: str = "teacher", dst: str = "clean_teacher") -> DataFrame:
     """Add ``dst``, the cleaned form of ``src``, through a map built from the distinct spellings.
 
-    The map is derived from the data, so AQE decides at run time, from its
-    measured size, whether to broadcast it.  Null spellings get a null name.
+    The map is stored and its size checked, so that the rows themselves are not
+    shuffled by teacher, of whom one may hold a large share.  Null spellings
+    get a null name.
     """
-    names = name_map(df, aliases, src).select(F.col("raw_teacher").alias("_raw"), F.col("teacher").alias(dst))
-    return df.join(names, F.col(src) == F.col("_raw"), "left").drop("_raw")
+    names = store(name_map(df, aliases, src), "teacher_names").select(
+        F.col("raw_teacher").alias("_raw"), F.col("teacher").alias(dst))
+    return df.join(sized_broadcast(names), F.col(src) == F.col("_raw"), "left").drop("_raw")
 
 
 def enrich_roster(sessions: DataFrame, roster_rows: DataFrame, c: str = "teacher") -> DataFrame:

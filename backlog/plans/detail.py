@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from backlog.config import DEFAULT_RUN
 from backlog.functions.dates import parse_export_date
 from backlog.functions.labels import session_label
-from backlog.operators.dedup import first_per_session, kept_session_rows, not_staff
+from backlog.operators.dedup import first_per_session, kept_session_rows, not_staff, session_keys
 from backlog.operators.joins import clean_teacher, enrich_roster, exclude_labels
 from backlog.operators.ordering import number_rows
 from backlog.sources import tables as T
@@ -39,9 +39,12 @@ def kept_sessions(rows: DataFrame) -> DataFrame:
     return kept_session_rows(first_per_session(rows))
 
 
-def enriched_sessions(rows: DataFrame, roster_rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Steps 1-4: kept sessions with cleaned names, parsed dates and roster columns."""
-    sessions = kept_sessions(rows)
+def enriched_sessions(rows: DataFrame, roster_rows: DataFrame, aliases: DataFrame, ordered: bool = True) -> DataFrame:
+    """Steps 1-4: kept sessions with cleaned names, parsed dates and roster columns.
+
+    Without ``ordered`` the first export line of each session is not looked for.
+    """
+    sessions = kept_sessions(rows) if ordered else kept_session_rows(session_keys(rows))
     cleaned = clean_teacher(sessions, aliases).withColumn("date", parse_export_date("date"))
     return enrich_roster(cleaned, roster_rows)
 
@@ -71,7 +74,7 @@ def build_detail(
     closing list need.  Without ``numbered`` the global sort is skipped and
     ``row_no`` is null: counts and audits need the rows, not their order.
     """
-    enriched = enriched_sessions(rows, roster_rows, aliases)
+    enriched = enriched_sessions(rows, roster_rows, aliases, ordered=numbered)
     if numbered:
         numbered = number_detail(enriched)
     else:
@@ -111,10 +114,10 @@ def funnel_counts(spark: SparkSession, tables_dir: str,
     aliases = T.read_table(spark, tables_dir, T.NAME_ALIASES)
     closed = T.read_table(spark, tables_dir, T.CLOSED_SESSIONS)
 
-    firsts = first_per_session(rows)
+    firsts = session_keys(rows)
     staff_ok = not_staff()
     teacher_ok = F.col("teacher").isNotNull()
-    enriched = enriched_sessions(rows, roster, aliases).withColumn("label", session_label())
+    enriched = enriched_sessions(rows, roster, aliases, ordered=False).withColumn("label", session_label())
     labels = sized_broadcast(closed.select(F.col("label").alias("_closed")).distinct().withColumn("_hit", F.lit(True)))
     flagged = enriched.join(labels, F.col("label") == F.col("_closed"), "left")
 

@@ -27,6 +27,7 @@ from backlog.plans.history import export_dates, snapshot_sessions
 from backlog.sources import tables as T
 from backlog.workspace import sized_broadcast
 
+WEEK = 7  # days between two weekly exports; other gaps do not tell what happens in a week
 PRIOR_WEIGHT = 20.0  # examples' worth of weight given to the coarser level's share
 
 
@@ -77,6 +78,7 @@ def score_open_sessions(rows: DataFrame, train_until: str | None = None, score_o
     examples = history.where(
         (F.col("snapshot_date") < F.lit(cutoff).cast("date")) & F.col("next_date").isNotNull()
         & (F.col("next_date") <= F.lit(cutoff).cast("date"))
+        & (F.datediff("next_date", "snapshot_date") == WEEK)
     ).withColumn("resolved", F.coalesce(F.col("_next_listed") != F.col("next_date"), F.lit(True)))
     cells, classes, overall = resolution_model(examples)
     targets = history.where(F.col("snapshot_date") == F.lit(latest).cast("date"))
@@ -118,20 +120,23 @@ def area_series(rows: DataFrame, roster: DataFrame, aliases: DataFrame) -> DataF
 
 
 def forecast_areas(series: DataFrame, horizon: int = 4, last_date: str | None = None) -> DataFrame:
-    """Flow forecast of open sessions per area for ``horizon`` weekly exports after ``last_date``."""
+    """Flow forecast of open sessions per area for ``horizon`` weekly exports after ``last_date``.
+
+    It starts from the latest export; an area without open sessions there starts from none.
+    """
     if last_date is not None:
         series = series.where(F.col("snapshot_date") <= F.lit(last_date).cast("date"))
     # one row per area and export date: a few thousand rows, windows per area
     w = Window.partitionBy("teacher_area").orderBy(F.col("snapshot_date").desc())
     ranked = series.withColumn("_k", F.row_number().over(w)).withColumn(
         "_prev_open", F.lead("open").over(w)
-    )
-    fit = ranked.where(F.col("_prev_open").isNotNull()).groupBy(F.col("teacher_area").alias("_area")).agg(
+    ).withColumn("_gap", F.datediff("snapshot_date", F.lead("snapshot_date").over(w)))
+    fit = ranked.where(F.col("_gap") == WEEK).groupBy(F.col("teacher_area").alias("_area")).agg(
         (F.sum("carried") / F.greatest(F.sum("_prev_open"), F.lit(1))).alias("carry_rate"),
         F.avg(F.col("open") - F.col("carried")).alias("arrivals"),
     )
-    start = ranked.where(F.col("_k") == 1).select("teacher_area", F.col("snapshot_date").alias("_last"),
-                                                 F.col("open").alias("_open"))
+    start = ranked.withColumn("_last", F.max("snapshot_date").over(Window.partitionBy())).where(F.col("_k") == 1).select(
+        "teacher_area", "_last", F.when(F.col("snapshot_date") == F.col("_last"), F.col("open")).otherwise(0).alias("_open"))
     steps = start.join(fit, F.col("teacher_area").eqNullSafe(F.col("_area")), "left").withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     rate = F.coalesce(F.col("carry_rate"), F.lit(1.0))
     arrivals = F.coalesce(F.col("arrivals"), F.lit(0.0))

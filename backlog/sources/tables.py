@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 PENDING_ROWS = "pending_rows"
 EXPORT_LINES = "export_lines"
+QUARANTINED_LINES = "quarantined_lines"
 ROSTER = "roster"
 BRANCH_ROSTER = "branch_roster"
 NAME_ALIASES = "name_aliases"

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Dimension-like inputs (roster, alias and rule lists, per-file headers,
 # per-partition offsets) are broadcast only when they hold at most this many rows.
@@ -71,19 +72,10 @@ def store(df: DataFrame, kind: str, partition_by: tuple[str, ...] = ()) -> DataF
     return spark.read.schema(df.schema).parquet(path)
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Bytes of the files ``df`` reads, from file-system metadata; None when it reads no files."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        jpath = jvm.org.apache.hadoop.fs.Path(f)
-        total += jpath.getFileSystem(conf).getFileStatus(jpath).getLen()
-    return total
+def input_bytes(df: DataFrame) -> int:
+    """Bytes of the tables that ``df`` reads, from the statistics of Spark's plan; huge when unknown."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
@@ -95,8 +87,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     stopping after ``max_rows + 1``, so the check stays cheap even when the
     side turns out to be large.
     """
-    size = input_bytes(df)
-    if size is not None and size <= max_input_bytes:
+    if input_bytes(df) <= max_input_bytes:
         return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
@@ -170,11 +161,15 @@ def first_attempts(spark: SparkSession, base: str, prefix: str) -> list[tuple[st
     return out
 
 
-def read_attempts(spark: SparkSession, base: str, paths: list[str]) -> DataFrame | None:
-    """One scan over the given attempt folders below ``base``; their folder keys become columns."""
+def read_attempts(spark: SparkSession, base: str, paths: list[str], schema: StructType | None = None) -> DataFrame | None:
+    """One scan over the given attempt folders below ``base``; their folder keys become columns.
+
+    With ``schema``, folders without any row read as an empty table.
+    """
     if not paths:
         return None
-    return spark.read.option("basePath", base).parquet(*paths)
+    reader = spark.read.option("basePath", base)
+    return (reader.schema(schema) if schema else reader).parquet(*paths)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from backlog.plans import area_report
-from backlog.plans.detail import load_detail
+from backlog.plans.detail import build_detail, load_detail
+from backlog.sources import tables as T
+from backlog.sources.exports import add_pending_rows
 from backlog.sources.report_writer import ReportExists
 from backlog.sources.roster import MissingRosterMonth
 
@@ -167,3 +169,37 @@ def test_export_date_without_rows_gives_an_empty_complete_report(spark, data_roo
     assert [r[0] for r in rows] == ["Summary", "All Area", "JKT 1", "JKT 2", "JKT 3", "SBY", "BDG", "Online", "Other"]
     assert {(r[2], r[3]) for r in rows} == {(0, True)}
     assert spark.read.parquet(f"{root}/tabs/tab=Online").count() == 0
+
+
+def test_exports_become_a_written_report(spark, scratch, data_root):
+    folder = write_tables(spark, f"{scratch}/given", data_root)
+    lines = [(1, "Pending Results - exported"), (2, "Teacher,Class Type,Date,Start Time,Code"), (99, '"open,quote')]
+    lines += [(i + 3, ",".join([*(v or "" for v in row), f"ST{i}"])) for i, row in enumerate(EXPORT)]
+    new = f"{scratch}/new"
+    spark.createDataFrame([(dt.date(2024, 3, 24), "Pending Results.xls", *x) for x in lines],
+                          "snapshot_date date, file_name string, line_no bigint, line string").write.parquet(
+        f"{new}/export_lines.parquet")
+    for name in (T.ROSTER, T.NAME_ALIASES, T.CLOSED_SESSIONS, T.RESIGNED_TEACHERS, T.TAB_ROUTES):
+        T.read_table(spark, folder, name).write.parquet(f"{new}/{name}.parquet")
+    assert [r["rows"] for r in add_pending_rows(spark, new).collect()] == [len(EXPORT)]
+    assert add_pending_rows(spark, new).count() == 0  # the date is there already
+    assert T.read_table(spark, new, T.QUARANTINED_LINES).count() == 1
+    assert sorted(load_detail(spark, new, SNAPSHOT, MONTH).collect()) == sorted(
+        load_detail(spark, folder, SNAPSHOT, MONTH).collect())
+    report = area_report.build_area_report(spark, new, f"{scratch}/report", SNAPSHOT, MONTH, AS_OF)
+    assert all(r["written"] for r in report.collect())
+
+
+def test_planning_the_detail_reads_one_export_date_and_starts_no_job(spark, scratch, data_root):
+    folder = f"{data_root}/sf0.001"
+    T.pending_rows(spark, folder).write.partitionBy("snapshot_date").parquet(f"{scratch}/by_date")
+    day = "2024-03-25"
+    rows = spark.read.parquet(f"{scratch}/by_date").where(F.col("snapshot_date") == F.lit(day).cast("date"))
+    rules = [T.read_table(spark, folder, t) for t in (T.ROSTER, T.NAME_ALIASES, T.CLOSED_SESSIONS)]
+    spark.sparkContext.setJobGroup("planning", "planning the detail")
+    detail = build_detail(rows, rules[0].where("roster_month = '2024-02'"), *rules[1:], day, numbered=False)
+    spark.sparkContext.setJobGroup("other", "other jobs")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    plan = detail._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "by_date" in line]
+    assert scans and all("PartitionFilters: [isnotnull(snapshot_date" in line for line in scans)

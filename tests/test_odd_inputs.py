@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from backlog.plans import history, roster_checks
 from backlog.plans.forecast import forecast_areas
 from backlog.sources.exports import raw_fields
+from backlog.streaming.backlog_counts import run_backlog_counts
 
 
 def test_a_line_with_many_quotes_is_split(spark):
@@ -39,3 +40,20 @@ def test_teachers_without_an_area_get_a_forecast_of_their_own(spark):
     series = spark.createDataFrame(weeks, "teacher_area string, snapshot_date date, open long, carried long")
     open_sessions = [r.open_sessions for r in forecast_areas(series).orderBy("weeks_ahead").collect()]
     assert open_sessions == sorted(open_sessions, reverse=True) and open_sessions[0] < 70
+
+
+def test_only_weekly_gaps_count_and_areas_start_from_the_latest_export(spark):
+    days = [(0, 100, 0), (7, 90, 90), (12, 60, 60), (14, 81, 81)]  # the third export came between two weeks
+    series = spark.createDataFrame(
+        [("BDG", dt.date(2024, 1, 1) + dt.timedelta(d), n, c) for d, n, c in days] + [("SBY", dt.date(2024, 1, 1), 9, 0)],
+        "teacher_area string, snapshot_date date, open long, carried long")
+    found = {(r.teacher_area, r.weeks_ahead): r for r in forecast_areas(series).collect()}
+    assert abs(found["BDG", 1].open_sessions - 0.9 * 81) < 1e-6
+    assert found["SBY", 1].open_sessions == 0 and found["SBY", 1].forecast_date == dt.date(2024, 1, 22)
+
+
+def test_a_stream_may_begin_without_student_codes(spark, scratch, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/pending_rows.parquet").where("snapshot_date = '2024-03-25'")
+    rows.withColumn("code", F.lit(None).cast("string")).coalesce(1).write.parquet(f"{scratch}/src/batch0")
+    counts = run_backlog_counts(spark, f"{scratch}/src/*", f"{scratch}/state").collect()
+    assert counts and all(r.students == 0 and r.sessions > 0 for r in counts)

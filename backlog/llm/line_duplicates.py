@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from backlog.llm.host_quality import BLANKS
 from backlog.sources.tables import read_table
-from backlog.workspace import store
+from backlog.workspace import sized_broadcast, store
 
 LEAST_WORDS = 10
 
@@ -31,25 +31,34 @@ def _hash(words: Column, use: int) -> Column:
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """One row per different line: ``line`` (a hash of its words), words, and its earliest place ``first``."""
+    """One row per line with words: its ``place``, ``line`` (a hash of its words) and the words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = F.filter(F.split("line", BLANKS), lambda w: w != "")
     return lines.select("doc_id", "line_no", words.alias("words")).where("size(words) > 0").select(
         F.struct("doc_id", "line_no").alias("place"), _hash(F.col("words"), 0).alias("line"), "words")
 
 
-def near_matches(lines: DataFrame) -> DataFrame:
-    """(line, match): for each line that differs by one word from earlier ones, the earliest; lines has first."""
-    n = F.size("words")
-    halves = F.array_distinct(F.array(F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")))
-    parts = F.flatten(F.transform(halves, lambda m: F.array(
-        F.xxhash64(F.lit(1), F.slice("words", F.lit(1), m)), F.xxhash64(F.lit(2), F.slice("words", n - m + 1, m)))))
-    long = lines.where(n >= LEAST_WORDS)
-    keyed = long.select("line", F.explode(parts).alias("half"))
+def halves(words: Column) -> Column:
+    """Hashes of the first and last halves of a line that is long enough for variants; null for others."""
+    n = F.size(words)
+    middles = F.array_distinct(F.array(F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")))
+    return F.when(n >= LEAST_WORDS, F.flatten(F.transform(middles, lambda m: F.array(
+        F.xxhash64(F.lit(1), F.slice(words, F.lit(1), m)), F.xxhash64(F.lit(2), F.slice(words, n - m + 1, m))))))
+
+
+def lines_sharing_halves(docs: DataFrame, places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(line, first, words) of lines that share a half with another; only their words are read again and moved."""
+    keyed = places.select("line", F.explode("halves").alias("half"))
     shared = keyed.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
-    suspects = keyed.join(shared, "half").select("line").distinct()
-    suspects = store(long.join(suspects, "line"), "lines_sharing_halves")
+    suspects = store(keyed.join(shared, "half").select("line").distinct().join(firsts, "line").select("line", "first"),
+                     "suspect_lines")
+    found = distinct_lines(docs).join(sized_broadcast(suspects), "line").where("place = first")
+    return store(found.select("line", "first", "words").dropDuplicates(["line"]), "lines_sharing_halves")
 
+
+def near_matches(suspects: DataFrame) -> DataFrame:
+    """(line, match): for each line that differs by one word from earlier ones, the earliest."""
+    n = F.size("words")
     total = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(F.xxhash64(w)))
     bags = suspects.withColumn("bag", total)
     # Left-out words are first compared without regard to order, which takes one step a word.
@@ -80,12 +89,10 @@ def one_edit(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, kept) of every line to remove, with the earliest line that it repeats."""
-    places = store(distinct_lines(docs), "text_lines")
-    firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    texts = store(places.join(firsts, "line").where("place = first").dropDuplicates(["line"]).select(
-        "line", "words", "first", "n"), "different_lines")
-    near = near_matches(texts.drop("n"))
-    matched = store(texts.select("line", "first", "n").join(near, "line", "left").where("n > 1 or match is not null")
+    places = store(distinct_lines(docs).select("line", "place", halves(F.col("words")).alias("halves")), "text_lines")
+    firsts = store(places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")), "different_lines")
+    near = near_matches(lines_sharing_halves(docs, places, firsts))
+    matched = store(firsts.join(near, "line", "left").where("n > 1 or match is not null")
                     .select("line", "first", "match"), "repeated_lines")
     return places.select("line", "place").join(matched, "line").where("place <> first or match is not null").select(
         "place.doc_id", "place.line_no", F.coalesce(F.least("match", "first"), "first").alias("kept"))

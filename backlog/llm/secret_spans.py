@@ -37,7 +37,7 @@ LEAST_SECRET = 16
 #: Tokens of text on either side of a secret from which the field learns.
 AROUND = 12
 STEPS, RATE = 80, 0.3
-#: Bound on learned transition scores; it tells which tokens cannot be part of a secret.
+#: Bound on learned transition scores.
 MOST_TRANSITION = 1.5
 
 # Classes of characters: 0 blank, 1 other mark, 2 lower, 3 upper, 4 digit, 5 beyond ASCII.
@@ -132,27 +132,44 @@ def learned(rows: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def best_tags(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """The Viterbi path.
 
-    Where "outside" leads by more than two transitions can make up for, it is on
-    the best path whatever surrounds it, so only the stretches between such
-    tokens are searched.
+    The text is cut into equally long blocks.  All blocks are searched side by
+    side for each tag that may come before them, and the best of these paths
+    are then joined.
     """
-    tags = np.zeros(len(scores), np.int8)
-    lead = scores[:, OUTSIDE] - scores[:, 1:].max(1, initial=-np.inf)
-    open_ = np.flatnonzero(lead <= 2 * (moves.max() - moves.min()))
-    for part in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1) if len(open_) else ():
-        first, last = part[0], part[-1]
-        best = scores[first] + (moves[OUTSIDE] if first else 0)
-        came = []
-        for t in range(first + 1, last + 1):
-            paths = best[:, None] + moves
-            came.append(paths.argmax(0))
-            best = paths.max(0) + scores[t]
-        tag = int((best + (moves[:, OUTSIDE] if last + 1 < len(scores) else 0)).argmax())
-        for t in range(last, first - 1, -1):
-            tags[t] = tag
-            if t > first:
-                tag = int(came[t - first - 1][tag])
-    return tags
+    n = len(scores)
+    if not n:
+        return np.zeros(0, np.int8)
+    length = max(1, int(n ** 0.5))
+    blocks = -(-(n + 1) // length)
+    padded = np.full((blocks * length, 3), -np.inf, np.float32)
+    padded[:, OUTSIDE] = 0
+    padded[:n] = scores
+    # The steps from and to the outside tokens around the text must not count.
+    padded[0] -= moves[OUTSIDE]
+    padded[n - 1] -= moves[:, OUTSIDE]
+    padded = padded.reshape(blocks, length, 3).transpose(1, 2, 0)
+    # Axes: tag before the block, tag, block.
+    best = np.where(np.eye(3, dtype=bool), 0, -np.inf).astype(np.float32)[:, :, None].repeat(blocks, 2)
+    came = np.empty((length, 3, 3, blocks), np.int8)
+    steps = moves.astype(np.float32)[:, :, None]
+    for t in range(length):
+        a, b, c = (best[:, i, None] + steps[i] for i in range(3))
+        ab = np.maximum(a, b)
+        came[t] = np.where(c > ab, 2, b > a)
+        best = np.maximum(ab, c) + padded[t]
+    total, joined = [0.0, -np.inf, -np.inf], []
+    for block in best.transpose(2, 1, 0).tolist():
+        paths = [[x + y for x, y in zip(total, row)] for row in block]
+        total = [max(row) for row in paths]
+        joined.append([row.index(x) for row, x in zip(paths, total)])
+    ends = np.zeros(blocks + 1, np.int64)
+    for i in range(blocks, 0, -1):
+        ends[i - 1] = joined[i - 1][ends[i]]
+    tags, tag, each = np.empty((length, blocks), np.int8), ends[1:], np.arange(blocks)
+    for t in range(length - 1, -1, -1):
+        tags[t] = tag
+        tag = came[t, ends[:-1], tag, each]
+    return tags.T.ravel()[:n]
 
 
 def field_spans(text: str, base: list[tuple[int, int, int]], model: tuple[np.ndarray, np.ndarray]) -> list[tuple]:

@@ -30,20 +30,23 @@ def _hash(words: Column, use: int) -> Column:
     return F.xxhash64(F.lit(use), words)
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with words: its ``place``, ``line`` (a hash of its words) and the words."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.filter(F.split("line", BLANKS), lambda w: w != "")
-    return lines.select("doc_id", "line_no", words.alias("words")).where("size(words) > 0").select(
-        F.struct("doc_id", "line_no").alias("place"), _hash(F.col("words"), 0).alias("line"), "words")
+def text_lines(docs: DataFrame) -> DataFrame:
+    """(place, text) of every line."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    return lines.select(F.struct("doc_id", "line_no").alias("place"), "text")
+
+
+def words_in(line: str) -> Column:
+    return F.array_remove(F.split(line, BLANKS), "")
 
 
 def halves(words: Column) -> Column:
     """Hashes of the first and last halves of a line that is long enough for variants; null for others."""
     n = F.size(words)
-    middles = F.array_distinct(F.array(F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")))
-    return F.when(n >= LEAST_WORDS, F.flatten(F.transform(middles, lambda m: F.array(
-        F.xxhash64(F.lit(1), F.slice(words, F.lit(1), m)), F.xxhash64(F.lit(2), F.slice(words, n - m + 1, m))))))
+    middles = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
+    return F.when(n >= LEAST_WORDS, F.array_distinct(F.array(
+        *(_hash(F.slice(words, F.lit(1), m), 1) for m in middles),
+        *(_hash(F.slice(words, n - m + 1, m), 2) for m in middles))))
 
 
 def lines_sharing_halves(docs: DataFrame, places: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -52,8 +55,10 @@ def lines_sharing_halves(docs: DataFrame, places: DataFrame, firsts: DataFrame)
     shared = keyed.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     suspects = store(keyed.join(shared, "half").select("line").distinct().join(firsts, "line").select("line", "first"),
                      "suspect_lines")
-    found = distinct_lines(docs).join(sized_broadcast(suspects), "line").where("place = first")
-    return store(found.select("line", "first", "words").dropDuplicates(["line"]), "lines_sharing_halves")
+    # Lines are found by their place, so that only those found are split into words; rows that repeat an id share places.
+    found = text_lines(docs).join(sized_broadcast(suspects), F.col("place") == F.col("first"))
+    split = found.select("line", "first", words_in("text").alias("words")).where(_hash(F.col("words"), 0) == F.col("line"))
+    return store(split.dropDuplicates(["line"]), "lines_sharing_halves")
 
 
 def near_matches(suspects: DataFrame) -> DataFrame:
@@ -89,7 +94,9 @@ def one_edit(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, kept) of every line to remove, with the earliest line that it repeats."""
-    places = store(distinct_lines(docs).select("line", "place", halves(F.col("words")).alias("halves")), "text_lines")
+    lines = text_lines(docs).select("place", words_in("text").alias("words")).where("size(words) > 0")
+    places = store(lines.select(_hash(F.col("words"), 0).alias("line"), "place", halves(F.col("words")).alias("halves")),
+                   "text_lines")
     firsts = store(places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")), "different_lines")
     near = near_matches(lines_sharing_halves(docs, places, firsts))
     matched = store(firsts.join(near, "line", "left").where("n > 1 or match is not null")
@@ -101,9 +108,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with the lines that stay and n_removed."""
     gone = repeated_lines(docs).groupBy(F.struct("doc_id").alias("of")).agg(F.collect_set("line_no").alias("gone"))
-    found = docs.select("doc_id", "text", F.struct("doc_id").alias("of")).join(gone, "of", "left")
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i))
-    return found.select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    found = docs.select("doc_id", "text", F.struct("doc_id").alias("of")).join(gone, "of", "left").select(
+        "doc_id", "text", F.sort_array("gone").alias("gone"),
+        F.when(F.col("gone").isNotNull(), F.split("text", "\n")).alias("lines"))
+    # The lines between one removed line and the next, so that the work follows the number of lines.
+    kept = F.flatten(F.zip_with(
+        F.concat(F.array(F.lit(-1)), "gone"), F.concat("gone", F.array(F.size("lines"))),
+        lambda a, b: F.slice("lines", a + 2, F.greatest(b - a - 1, F.lit(0)))))
+    return found.select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
                         .alias("text"), F.coalesce(F.array_size("gone"), F.lit(0)).alias("n_removed"))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlog.llm.components import connected
-from backlog.llm.text_arrays import groups, mixed, shingle_hashes
+from backlog.llm.text_arrays import groups, mixed, shingle_hashes, values
 from backlog.sources.tables import read_table
 from backlog.workspace import sized_broadcast, store
 
@@ -43,6 +43,10 @@ CROWDED = 2000
 MAYBE_SIMILAR = 0.5
 #: Texts of a crowded group that every part of it gets, so that the parts' components meet.
 ANCHORS = 64
+#: Runs that occur no more often than this need no order among each other.
+RARE = 16
+#: Bounds the table of common runs that every task holds.
+MOST_COMMON = 1_000_000
 
 _SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH = "size long, same binary, hashes array<int>, low binary"
@@ -155,34 +159,98 @@ def forest_links(nodes: DataFrame) -> DataFrame:
     return _in_regions(dealt, ("region", "part")).mapInArrow(maybe_similar, LINKS)
 
 
+def common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most common runs of ``texts`` (node, text) and how often they occur, at most some millions."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in values(batch.column(0)):
+                yield pa.RecordBatch.from_pydict({"run": shingle_hashes(text.lower().split(), SHINGLE_WORDS).view(np.int64)})
+
+    counts = store(texts.select("text").mapInArrow(runs, "run long").groupBy("run").agg(F.count("*").alias("n"))
+                   .where(F.col("n") > RARE), "run_counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    found = counts.where(F.col("n") > total // MOST_COMMON).toArrow()
+    hashes, n = found["run"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], n[order]
+
+
+def rarest_runs(texts: DataFrame) -> DataFrame:
+    """(run, node, short): the rarest runs of every text, of which similar texts share at least one.
+
+    With all runs in one order, the first run that two similar texts share
+    comes early in both, as few runs of either can be missing in the other.  In
+    the text with fewer runs it is even among those marked ``short``.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(common_runs(texts))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = common.value
+        for batch in batches:
+            for node, text in zip(values(batch.column(0)), values(batch.column(1))):
+                runs = shingle_hashes(text.lower().split(), SHINGLE_WORDS)
+                n, size = np.zeros(len(runs), np.int64), len(runs)
+                if len(hashes):
+                    at = np.minimum(np.searchsorted(hashes, runs), len(hashes) - 1)
+                    n = np.where(hashes[at] == runs, counts[at], 0)
+                first = runs[np.lexsort((runs, n))][:size - -(-SIMILAR_PERCENT * size // 100) + 1]
+                short = size - -(-2 * SIMILAR_PERCENT * size // (100 + SIMILAR_PERCENT)) + 1
+                yield pa.RecordBatch.from_pydict({
+                    "run": first.view(np.int64), "node": np.full(len(first), node), "short": np.arange(len(first)) < short})
+
+    return store(texts.select("node", "text").mapInArrow(rarest, "run long, node long, short boolean"),
+                 "rarest_runs")
+
+
+def links_between(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """The links between texts of one group that ``links`` leave in different components; ``texts`` has (root, node, text).
+
+    Only texts that share one of their rarest runs can be similar.  Of those,
+    the ones outside a run's largest component are compared with all, two
+    blocks at a time.
+    """
+    reached = connected(links).withColumnRenamed("root", "within")
+    placed = store(rarest_runs(texts).join(reached, "node", "left").select(
+        "run", "node", "short", F.coalesce("within", "node").alias("within")), "placed_runs")
+    parts = placed.groupBy("run", "within").agg(F.count("*").alias("c"), F.max("short").alias("short"))
+    shared = store(parts.groupBy("run").agg(
+        F.max_by("within", F.struct("c", "within")).alias("main"), F.count("*").alias("k"), F.max("short").alias("short"))
+        .where("k > 1 and short").select("run", "main"), "shared_runs")
+    near = store(placed.join(sized_broadcast(shared), "run").groupBy("node").agg(
+        F.max(F.col("within") != F.col("main")).alias("apart")), "texts_apart")
+    rows = store(texts.join(sized_broadcast(near), "node"), "texts_apart")
+    half = CROWDED / 2
+    blocks = rows.groupBy("root").agg(F.ceil(F.count("*") / half).alias("all"), F.ceil(F.count_if("apart") / half).alias("outside"))
+    sized = rows.join(F.broadcast(blocks), "root").where("outside > 0")
+
+    def dealt(one: str, other: str, pair):
+        """Each text in its own block on one side, with every block of the other side."""
+        own, every = F.pmod(F.xxhash64("node"), F.col(one)), F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
+        return F.explode(F.transform(every, lambda x: pair(own, x))).alias("part")
+
+    outside = sized.where("apart").select("root", dealt("outside", "all", lambda o, x: o * F.col("all") + x), "node", "text")
+    others = sized.select("root", dealt("all", "outside", lambda o, x: x * F.col("all") + o), "node", "text")
+    return store(_in_regions(outside.unionByName(others), ("root", "part")).mapInArrow(similar, LINKS), "similar_texts")
+
+
 def exact_links(groups_of: DataFrame, texts: DataFrame) -> DataFrame:
     """Links by full sets inside each group; ``groups_of`` has (node, root), ``texts`` (node, text).
 
-    A crowded group is compared in parts.  All parts hold the same few anchors;
-    texts that still stand outside the group's main component afterwards are
-    compared once more with every part.
+    A crowded group is compared in parts.  All parts hold the same few anchors,
+    which joins large components; links between texts of different parts that
+    still stand apart are found by their rarest runs.
     """
     sizes = groups_of.groupBy("root").agg(F.count("*").alias("n"))
     alike = store(groups_of.join(sizes, "root"), "alike_nodes")
     members = store(texts.join(sized_broadcast(alike), "node").select(
         "root", "node", "text", "n", F.ceil(F.col("n") / CROWDED).alias("parts")), "alike_texts")
-
-    def compared(rows: DataFrame, everywhere) -> DataFrame:
-        own = F.array(F.pmod(F.xxhash64("node"), F.col("parts")))
-        every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-        dealt = rows.select("root", F.explode(F.when(everywhere, every).otherwise(own)).alias("part"), "node", "text")
-        return _in_regions(dealt, ("root", "part")).mapInArrow(similar, LINKS)
-
-    first = store(compared(members, F.pmod(F.xxhash64("node", F.lit(1)), F.col("n")) < ANCHORS), "similar_texts")
-    large = members.where("parts > 1")
-    if large.isEmpty():
-        return first
-    reached = connected(first).withColumnRenamed("root", "within")
-    placed = large.join(reached, "node", "left").withColumn("within", F.coalesce("within", "node"))
-    main = (placed.groupBy("root", "within").agg(F.count("*").alias("c"))
-            .groupBy("root").agg(F.max_by("within", F.struct("c", "within")).alias("main")))
-    again = compared(placed.join(main, "root"), F.col("within") != F.col("main"))
-    return first.unionByName(store(again, "similar_texts"))
+    anchor = F.pmod(F.xxhash64("node", F.lit(1)), F.col("n")) < ANCHORS
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("parts")))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    dealt = members.select("root", F.explode(F.when(anchor, every).otherwise(own)).alias("part"), "node", "text")
+    first = store(_in_regions(dealt, ("root", "part")).mapInArrow(similar, LINKS), "similar_texts")
+    large = members.where("parts > 1").select("root", "node", "text")
+    return first if large.isEmpty() else first.unionByName(links_between(large, first))
 
 
 def grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

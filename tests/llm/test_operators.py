@@ -79,6 +79,30 @@ def test_crowded_groups_are_joined_across_parts(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_pages_of_one_template_are_compared_in_bounded_tasks(spark, monkeypatch):
+    """Made-up pages share half of their words; five copies of each tenth page differ in one word."""
+    monkeypatch.setattr(near_duplicates, "CROWDED", 20)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", 2)
+    template, pages = words(7, 60), []
+    for i in range(120):
+        own = words(100 + i, 60).split()
+        copies = range(5) if i % 10 == 0 else range(1)
+        pages += [(i, template + " " + " ".join(own[:30 + k] + [f"copy{k}"] + own[31 + k:])) for k in copies]
+    texts = spark.createDataFrame([(n, t.encode()) for n, (_, t) in enumerate(pages)], "node long, text binary").cache()
+    most, dealt = [], near_duplicates._in_regions
+
+    def measured(df, keys):
+        most.append(df.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return dealt(df, keys)
+
+    monkeypatch.setattr(near_duplicates, "_in_regions", measured)
+    links = near_duplicates.exact_links(texts.select("node", F.lit(0).cast("long").alias("root")), texts)
+    root = {r.node: r.root for r in near_duplicates.connected(links).collect()}
+    assert max(most) <= 2 * 20
+    for a, b in itertools.combinations(range(len(pages)), 2):
+        assert (root.get(a, a) == root.get(b, b)) == (pages[a][0] == pages[b][0]), (a, b)
+
+
 def test_quality_measures(docs):
     measures = host_quality.measured(docs, ["doc_id", "text"]).collect()
     for r in measures:

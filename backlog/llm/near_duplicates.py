@@ -6,12 +6,12 @@ when their sets overlap by at least 75 %, and a component is everything that
 links reach.
 
 The forest keeps several orders of the MinHash signatures, one per tree.  Rows
-that share the first ``SHALLOW`` values of an order are neighbours; where a
-region of an order is crowded, the prefix grows to ``DEEP`` values and the
-region is dealt out further if it is still crowded.  Signatures only group
-texts that may be alike.  Inside such a group every text is compared by its
-full set with all texts not yet reached, so a group of n copies costs about n
-comparisons, not n squared, and no link between different texts is skipped.
+that share the first ``SHALLOW`` values of an order are neighbours, however many
+there are.  Signatures only group texts that may be alike.  Inside such a group
+every text is compared by its full set with all texts not yet reached, so a
+group of n copies costs about n comparisons, not n squared.  Crowded groups are
+compared in parts, and the parts by their texts' rarest runs; no link between
+different texts of a group is skipped.
 
 Odd rows: null or blank texts have no set and are linked with nothing.  Equal
 texts are one node, however often they occur.  Rows without a doc_id take part;
@@ -35,7 +35,7 @@ from backlog.workspace import sized_broadcast, store
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-TREES, SHALLOW, DEEP = 24, 3, 6
+TREES, SHALLOW = 24, 3
 HASHES = TREES * SHALLOW
 #: Rows of one region or group that a task compares at a time.
 CROWDED = 2000
@@ -140,23 +140,20 @@ def _in_regions(df: DataFrame, keys: tuple[str, str]) -> DataFrame:
 
 
 def forest_links(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that some order of the forest places close together and whose signatures agree."""
-    def label(tree, depth):
-        # A prefix that runs past the last value goes on at the first.
-        return F.xxhash64(tree, F.slice(F.concat("hashes", "hashes"), tree * SHALLOW + 1, depth))
-
-    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: label(t, SHALLOW))
-    places = nodes.select("node", F.posexplode(trees).alias("tree", "region"))
-    shared = places.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
-    near = places.join(shared, "region").join(nodes, "node")
-    crowded = F.col("n") > CROWDED
-    near = store(near.select("node", "tree", "low", crowded.alias("crowded"),
-                             F.when(crowded, label(F.col("tree"), DEEP)).otherwise(F.col("region")).alias("region")),
-                 "forest_regions")
-    still = near.where("crowded").groupBy("region").agg(F.ceil(F.count("*") / CROWDED).alias("parts"))
-    dealt = near.join(still.where("parts > 1"), "region", "left").select(
-        "region", F.pmod(F.xxhash64("node", "tree"), F.coalesce("parts", F.lit(1))).alias("part"), "node", "low")
-    return _in_regions(dealt, ("region", "part")).mapInArrow(maybe_similar, LINKS)
+    """Links that join all nodes which some tree places close together and whose signatures agree.
+
+    A crowded region is joined as a whole, whatever its signatures say.
+    """
+    # A region is a stretch of a tree's sorted signatures in which neighbours share a prefix of this length.
+    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
+        t, F.slice("hashes", t * SHALLOW + 1, SHALLOW)))
+    places = nodes.select("node", F.explode(trees).alias("region"))
+    shared = places.groupBy("region").agg(F.count("*").alias("n"), F.min("node").alias("head")).where("n > 1")
+    near = store(places.join(shared, "region").join(nodes, "node").select(
+        "region", "node", "low", F.when(F.col("n") > CROWDED, F.col("head")).alias("head")), "forest_regions")
+    small = near.where("head is null").select("region", F.lit(0).alias("part"), "node", "low")
+    crowded = near.where("head <> node").select(F.col("node").alias("a"), F.col("head").alias("b"))
+    return _in_regions(small, ("region", "part")).mapInArrow(maybe_similar, LINKS).unionByName(crowded)
 
 
 def common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:

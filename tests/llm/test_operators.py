@@ -103,6 +103,17 @@ def test_pages_of_one_template_are_compared_in_bounded_tasks(spark, monkeypatch)
         assert (root.get(a, a) == root.get(b, b)) == (pages[a][0] == pages[b][0]), (a, b)
 
 
+def test_a_crowded_region_keeps_all_its_links(spark, monkeypatch):
+    """Rows that share only the first three values of one order stay together, however many there are."""
+    monkeypatch.setattr(near_duplicates, "CROWDED", 20)
+    draw = random.Random(3)
+    rows = [(i, [1, 2, 3] + [draw.getrandbits(31) for _ in range(near_duplicates.HASHES - 3)],
+             bytes(near_duplicates.HASHES)) for i in range(60)]
+    links = near_duplicates.forest_links(spark.createDataFrame(rows, "node long, hashes array<int>, low binary"))
+    found = near_duplicates.connected(links).collect()
+    assert len(found) == 60 and len({r.root for r in found}) == 1
+
+
 def test_quality_measures(docs):
     measures = host_quality.measured(docs, ["doc_id", "text"]).collect()
     for r in measures:

@@ -6,10 +6,10 @@ pointer to one place in a text; only phrases that are frequent are then spelled
 by reading those places.  A second, independent fingerprint tells whether
 different phrases met under the first one; those are counted again by their text.
 
-A phrase cannot be more frequent than the pairs of words in it.  So pairs are
-counted first, and longer runs only where all their pairs are frequent.  The
-pairs are passed on as a bit map of limited size; more pairs than it can tell apart
-cost time, and never a phrase.
+A phrase cannot be more frequent than the pairs of words in it.  So words and
+pairs are counted first, by their fingerprint alone, and pointers are kept only
+for runs whose pairs are all frequent.  What is frequent is passed on as a bit map
+of limited size; more than it can tell apart costs time, and never a phrase.
 
 Odd rows: a null text is empty, a null language is ``und``; repeated rows count
 each time; no rows give no phrases.  Memory follows the longest piece of text
@@ -39,8 +39,8 @@ PART_PERCENT = 80
 SCORE_SCALE = 2_000_000
 TOP = 2000
 
-BLOCK_BYTES = 1 << 21
-#: Size limit of the map of frequent pairs: 2^28 bits are 32 MB.
+BLOCK_BYTES = 1 << 18
+#: Size limit of the map of frequent words and pairs: 2^28 bits are 32 MB.
 MOST_MAP_BITS = 28
 #: The lowest bits of a fingerprint hold the number of words.
 SIZE_BITS = 3
@@ -156,47 +156,60 @@ def bit_map(found: DataFrame) -> Broadcast:
     return spark.sparkContext.broadcast(bits)
 
 
-COUNTS = "fingerprint long, low long, high long, n long, text_key long, at long"
+def grouped(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal fingerprints together, where each group begins in it, and the groups' sizes."""
+    order = np.argsort(fingerprints)
+    ordered = fingerprints[order]
+    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(order)])
+    return order, begins, np.diff(np.append(begins, len(order)))
+
+
+def batch_of(**columns: np.ndarray) -> pa.RecordBatch:
+    """Columns of 64-bit numbers."""
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns.values()], list(columns))
+
+
+def count_short_runs(block: Block) -> pa.RecordBatch:
+    """How often each word and pair of words occurs in the block."""
+    fingerprints = np.concatenate([block.runs(1)[1], block.runs(2)[1]])
+    order, begins, sizes = grouped(fingerprints)
+    return batch_of(fingerprint=fingerprints[order[begins]], n=sizes)
 
 
-def count_runs(block: Block, sizes: tuple[int, ...], pairs: np.ndarray | None) -> pa.RecordBatch:
-    """One row per different run of the block: its count, the range of its second fingerprint, and one place."""
-    if pairs is not None:
-        first, fingerprints, _ = block.runs(2)
-        often = np.zeros(len(block.starts), bool)
-        often[first] = in_map(pairs, fingerprints)
-    found = []
-    for size in sizes:
+def count_likely_runs(block: Block, often: np.ndarray) -> pa.RecordBatch:
+    """Runs whose words and pairs are frequent: their count, the range of their second fingerprint, and one place."""
+    found, pairs = [], np.zeros(len(block.starts), bool)
+    for size in range(1, LONGEST + 1):
         first, fingerprints, seconds = block.runs(size)
-        if pairs is not None:
-            good = np.logical_and.reduce([often[first + k] for k in range(size - 1)])
-            first, fingerprints, seconds = first[good], fingerprints[good], seconds[good]
-        found.append((first, fingerprints, seconds))
+        if size <= 2:
+            likely = in_map(often, fingerprints)
+            if size == 2:
+                pairs[first] = likely
+        else:
+            likely = np.logical_and.reduce([pairs[first + k] for k in range(size - 1)])
+        found.append((first[likely], fingerprints[likely], seconds[likely]))
     first, fingerprints, seconds = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(fingerprints)
-    sorted_prints = fingerprints[order]
-    begins = np.flatnonzero(np.concatenate([[True], sorted_prints[1:] != sorted_prints[:-1]])[:len(order)])
-    seconds = seconds[order].view(np.int64)
-    word = first[order][begins]
+    order, begins, sizes = grouped(fingerprints)
+    seconds, word = seconds[order].view(np.int64), first[order[begins]]
+    low, high = (f.reduceat(seconds, begins) if len(begins) else seconds for f in (np.minimum, np.maximum))
     part = block.part[word]
     keys, offsets = (np.array([p[i] for p in block.places], np.int64) for i in (1, 2))
-    columns = [sorted_prints[begins].view(np.int64),
-               *(f.reduceat(seconds, begins) if len(begins) else seconds for f in (np.minimum, np.maximum)),
-               np.diff(np.append(begins, len(order))), keys[part], block.starts[word] - block.begins[part] + offsets[part]]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                      ["fingerprint", "low", "high", "n", "text_key", "at"])
-
-
-def frequent(texts: DataFrame, sizes: tuple[int, ...], pairs: Broadcast | None = None) -> DataFrame:
-    """Fingerprints of the runs of some sizes that occur often enough, each with a place, stored."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pairs.value if pairs else None
-        return (count_runs(block, sizes, known) for block in blocks(batches))
-
-    counted = texts.select("text", "lang_key", "text_key").mapInArrow(task, COUNTS).groupBy("fingerprint").agg(
+    return batch_of(fingerprint=fingerprints[order[begins]], low=low, high=high, n=sizes, text_key=keys[part],
+                    at=block.starts[word] - block.begins[part] + offsets[part])
+
+
+def frequent(texts: DataFrame) -> DataFrame:
+    """Fingerprints of all runs of words that occur often enough, each with a place in a text, stored."""
+    keyed = texts.select("text", "lang_key", "text_key")
+    short = keyed.mapInArrow(lambda batches: map(count_short_runs, blocks(batches)), "fingerprint long, n long")
+    enough = F.col("n") >= LEAST_COUNT
+    short = short.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(enough).select("fingerprint")
+    often = bit_map(store(short, "frequent_pairs"))
+    likely = keyed.mapInArrow(lambda batches: (count_likely_runs(block, often.value) for block in blocks(batches)),
+                              "fingerprint long, low long, high long, n long, text_key long, at long")
+    return store(likely.groupBy("fingerprint").agg(
         F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"),
-        F.min_by("at", "text_key").alias("at"), F.min("text_key").alias("text_key"))
-    return store(counted.where(F.col("n") >= LEAST_COUNT), "frequent_runs")
+        F.min_by("at", "text_key").alias("at"), F.min("text_key").alias("text_key")).where(enough), "frequent_runs")
 
 
 def spelled(texts: DataFrame, found: DataFrame) -> DataFrame:
@@ -264,9 +277,7 @@ def frequent_phrases(docs: DataFrame) -> DataFrame:
     texts = docs.where("text is not null").select(
         F.col("text").cast("binary").alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_key"),
         F.xxhash64("text", lang).alias("text_key"))
-    short = frequent(texts, (1, 2))
-    pairs = short.where(F.col("fingerprint").bitwiseAND((1 << SIZE_BITS) - 1) == 2)
-    found = short.unionByName(frequent(texts, tuple(range(3, LONGEST + 1)), bit_map(pairs)))
+    found = frequent(texts)
     phrases = spelled(texts, found.where("low = high"))
     collided = found.where("low <> high")
     if not collided.isEmpty():

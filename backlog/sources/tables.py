@@ -15,6 +15,7 @@ PENDING_ROWS = "pending_rows"
 EXPORT_LINES = "export_lines"
 QUARANTINED_LINES = "quarantined_lines"
 ROSTER = "roster"
+ROSTER_CORRECTED = "roster_corrected"
 BRANCH_ROSTER = "branch_roster"
 NAME_ALIASES = "name_aliases"
 CLOSED_SESSIONS = "closed_sessions"

@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backlog.workspace import path_exists
+
 PENDING_ROWS = "pending_rows"
+#: Rows of later exports where ``pending_rows`` is a single file, to which nothing can be added.
+ADDED_ROWS = "pending_rows_added"
 EXPORT_LINES = "export_lines"
 QUARANTINED_LINES = "quarantined_lines"
 ROSTER = "roster"
@@ -28,8 +32,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one input table of ``tables_dir``, with the rows added to it if it is a single file."""
+    added = name == PENDING_ROWS and path_exists(spark, table_path(tables_dir, ADDED_ROWS))
+    return spark.read.parquet(*(table_path(tables_dir, n) for n in (name, *([ADDED_ROWS] if added else []))))
 
 
 def pending_rows(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:

@@ -17,6 +17,8 @@ def _norm(v):
         return round(v, 6) if not math.isnan(v) else "nan"
     if isinstance(v, dt.datetime):
         return v.date() if v.time() == dt.time() else v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

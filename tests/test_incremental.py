@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +96,20 @@ def test_history_merge_is_idempotent_and_order_free(spark, scratch, rows):
     joined = view_a.join(spans.withColumnRenamed("exports", "_e").withColumnRenamed("first_seen", "_f"),
                          ["teacher", "class_type", "date", "start_time"], "left")
     assert joined.where((F.col("_e") != F.col("exports")) | (F.col("_f") != F.col("first_seen"))).count() == 0
+
+
+def test_history_merge_rewrites_only_touched_months(spark, scratch):
+    def export(day, *sessions):
+        return spark.createDataFrame(
+            [(dt.date.fromisoformat(day), t, "Tutorial", d, "10:00", "ST1") for t, d in sessions],
+            "snapshot_date date, teacher string, class_type string, date string, start_time string, code string")
+
+    root = f"{scratch}/h"
+    session_history.merge_rows(spark, root, export("2024-02-05", ("Ann", "04 Jan 2024"), ("Bo", "03 Feb 2024"), ("Cy", "TBA")))
+    session_history.merge_rows(spark, root, export("2024-02-12", ("Bo", "03 Feb 2024"), ("Di", "08 Feb 2024")))
+    assert session_history.read_state(spark, root).buckets["sessions"] == {
+        "2024-01": "version=000001", "none": "version=000001", "2024-02": "version=000002"}
+    got = {r.teacher: (str(r.first_seen), str(r.last_seen), r.exports, r.students, r.open)
+           for r in session_history.history_view(session_history.current_table(spark, root)).collect()}
+    assert got == {"Ann": ("2024-02-05", "2024-02-05", 1, 1, False), "Bo": ("2024-02-05", "2024-02-12", 2, 1, True),
+                   "Cy": ("2024-02-05", "2024-02-05", 1, 1, False), "Di": ("2024-02-12", "2024-02-12", 1, 1, True)}

@@ -14,12 +14,16 @@ from backlog.plans import (
     detail_views,
     export_views,
     history,
+    missing_areas,
     name_matching,
     roster_checks,
     session_history,
     steps,
+    summary_history,
+    survival,
+    worklist,
 )
-from backlog.sources import exports, roster
+from backlog.sources import export_runs, exports, roster
 from backlog.streaming import backlog_counts, first_seen
 from tests.helpers import assert_same_bag, duckdb_rows
 
@@ -100,6 +104,12 @@ CASES = [
     ("branch_report_tabs.sql", branch_report.branch_report),
     ("report_status_per_export.sql", backfill.area_report_backfill),
     ("spelling_components.sql", name_matching.teacher_name_clusters),
+    ("summary_months_per_export.sql", summary_history.backfill_summary_history),
+    ("backlog_changes_per_export.sql", summary_history.backlog_change_reasons),
+    ("last_areas_per_export.sql", missing_areas.last_known_areas),
+    ("waits_until_results.sql", survival.backlog_survival),
+    ("open_sessions_with_students.sql", worklist.result_entry_worklist),
+    ("export_content_runs.sql", export_runs.compact_export_history),
 ]
 
 

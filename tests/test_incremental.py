@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backlog.plans import history, session_history
 from backlog.sources import exports
-from backlog.streaming import backlog_counts, export_ingest, first_seen
+from backlog.streaming import backlog_counts, export_ingest, first_seen, partials
 from tests.helpers import as_bag
 
 
@@ -113,3 +113,37 @@ def test_history_merge_rewrites_only_touched_months(spark, scratch):
            for r in session_history.history_view(session_history.current_table(spark, root)).collect()}
     assert got == {"Ann": ("2024-02-05", "2024-02-05", 1, 1, False), "Bo": ("2024-02-05", "2024-02-12", 2, 1, True),
                    "Cy": ("2024-02-05", "2024-02-05", 1, 1, False), "Di": ("2024-02-12", "2024-02-12", 1, 1, True)}
+
+
+def test_lines_without_a_header_end_in_quarantine_once(spark, scratch):
+    def arrive(part, *lines):
+        spark.createDataFrame([(dt.date(2024, 3, 25), f, n, t) for f, n, t in lines],
+                              "snapshot_date date, file_name string, line_no long, line string").write.parquet(f"{src}/{part}")
+
+    def read(kind):
+        return sorted((r.file_name, r.line_no) for r in export_ingest.read_rows(spark, root, kind).collect())
+
+    src, root = f"{scratch}/src", f"{scratch}/state"
+    arrive("b0", ("Pending A.csv", 3, "Ann"), ("Pending B.csv", 3, "Bo"), ("Pending B.csv", 1, "banner"), ("Other.csv", 3, "x"))
+    export_ingest.run_export_ingest(spark, f"{src}/*", root)
+    assert read("rows") == read("quarantine") == []
+    arrive("b1", ("Pending A.csv", 2, "Teacher"), ("Pending A.csv", 4, "Cy,one too many"))
+    export_ingest.run_export_ingest(spark, f"{src}/*", root, last=True)
+    want = [("Pending A.csv", 3)], [("Pending A.csv", 4), ("Pending B.csv", 3)]
+    assert (read("rows"), read("quarantine")) == want
+    export_ingest.run_export_ingest(spark, f"{src}/*", root, last=True)
+    assert (read("rows"), read("quarantine")) == want
+    arrive("b2", ("Pending B.csv", 2, "Teacher"), ("Pending B.csv", 4, "Di"))  # later than the end
+    export_ingest.run_export_ingest(spark, f"{src}/*", root, last=True)
+    assert (read("rows"), read("quarantine")) == ([*want[0], ("Pending B.csv", 4)], want[1])
+
+
+def test_partial_results_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(partials, "MERGE_EVERY", 3)
+    base, read = f"{scratch}/p", []
+    for batch in range(20):
+        partials.write_partial(spark.range(batch, batch + 1).coalesce(1), base, batch, combine=lambda df: df.coalesce(1))
+        read.append(len(partials.covering(spark, base, batch)))
+    assert max(read) <= 6 and read[8] == read[17] - 1 == 1
+    rows = partials.read_partials(spark, base, spark.range(1).schema, 19)
+    assert sorted(r.id for r in rows.collect()) == list(range(20))

@@ -3,7 +3,9 @@
 A task builds a suffix array over the words of its documents, shard by shard:
 word positions in the order of the words that follow.  Every suffix of every
 benchmark item is looked up by binary search.  The range it meets are all
-places of a shared passage; each is followed on to the longest verbatim match.
+places of a shared passage.  The words found so, of documents and items together,
+get one more suffix array over whole suffixes: the longest verbatim match of a
+place is the one with an item suffix next to it in that order.
 Only words that some item has get a number, and a suffix is kept only if enough
 such words follow each other for a passage, so the arrays stay small.
 
@@ -35,6 +37,8 @@ PASSAGE_WORDS = 10
 BLOCK_BYTES = 32 << 20
 #: Words of documents in one suffix array; a longer document has an array of its own.
 SHARD_WORDS = 1 << 20
+#: What a position belongs to where documents and items share one suffix array.
+ITEM, DOCUMENT, END = range(3)
 
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
                     for c in range(256))
@@ -65,6 +69,10 @@ class Items:
         self.ids = np.array(ids + [0], np.int32)
         self.starts, self.lengths, self.owners = (np.array(x, np.int64) for x in (starts, lengths, owners))
 
+    def name_at(self, place: int) -> str | None:
+        """The item whose words hold a position."""
+        return self.names[self.owners[np.searchsorted(self.starts, place, "right") - 1]]
+
 
 def suffix_order(ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """``positions`` sorted by the ``PASSAGE_WORDS`` numbers that follow; ``ids`` ends with as many zeros."""
@@ -101,30 +109,77 @@ def shard_matches(texts: list[list[bytes]], items: Items) -> Iterator[tuple]:
         yield from (([], [], 0, None, None) for _ in texts)
         return
     first, last = lookup(ids, suffixes, items, False), lookup(ids, suffixes, items, True)
-    counts = last - first
-    which = np.repeat(np.arange(len(counts)), counts)
+    # An item that repeats a passage meets the same range each time, and needs it once.
+    met = np.flatnonzero(last > first)
+    _, once = np.unique(np.stack([items.owners[met], first[met], last[met]]), axis=1, return_index=True)
+    which = met[once]
+    counts = (last - first)[which]
+    which = np.repeat(which, counts)
     rank = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-    places, length = suffixes[first[which] + rank], items.lengths[which].copy()
-    hit = np.zeros(len(ids), bool)
-    for k in range(PASSAGE_WORDS):
-        hit[places[k < length] + k] = True
-    growing = np.arange(len(places))
-    while len(growing):
-        more = ids[places[growing] + length[growing]]
-        growing = growing[(more > 0) & (more == items.ids[items.starts[which[growing]] + length[growing]])]
-        length[growing] += 1
-    owner = items.owners[which]
+    places, owner = suffixes[first[which] + rank], items.owners[which]
+    hit = covered(len(ids), places, items.lengths[which])
+    used = covered(len(items.ids), items.starts[met], items.lengths[met])
+    begins, length, others = longest_matches(ids, np.flatnonzero(hit), items.ids, np.flatnonzero(used))
+
     by_text = np.argsort(places, kind="stable")
-    bounds = np.searchsorted(places[by_text], starts)
+    bounds, edges = np.searchsorted(places[by_text], starts), np.searchsorted(begins, starts)
     for i, start in enumerate(starts[:-1]):
         own = by_text[bounds[i]:bounds[i + 1]]
         if not len(own):
             yield [], [], 0, None, None
             continue
-        best = own[np.argmax(length[own])]
+        best = edges[i] + np.argmax(length[edges[i]:edges[i + 1]])
         names = {items.names[j] for j in np.unique(owner[own])}
         yield (np.flatnonzero(hit[start:start + sizes[i]]).tolist(), sorted(n for n in names if n is not None),
-               int(length[best]), int(places[best] - start), items.names[owner[best]])
+               int(length[best]), int(begins[best] - start), items.name_at(others[best]))
+
+
+def covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which of ``size`` positions lie in a range."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(starts + lengths, minlength=size + 1)
+    return np.cumsum(steps)[:size] > 0
+
+
+def longest_matches(ids: np.ndarray, at: np.ndarray, item_ids: np.ndarray,
+                    item_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each document position of ``at``: itself, the length of its longest match in the items, and a place there.
+
+    Suffixes are ranked by doubling: ranks of 2^k words come from those of the
+    first and second half.  A suffix ends where its stretch of positions does.
+    """
+    places = np.concatenate([item_at, at])
+    words = np.concatenate([item_ids[item_at], ids[at]]).astype(np.int64)
+    apart = np.flatnonzero(np.diff(places) != 1) + 1
+    ends = np.unique(np.concatenate([apart, [len(item_at), len(places)]]))
+    # every stretch ends with a number of its own, so that no match goes past it
+    words = np.insert(words, ends, -1 - np.arange(len(ends)))
+    side = np.insert(np.repeat([ITEM, DOCUMENT], [len(item_at), len(at)]), ends, END)
+    places = np.insert(places, ends, -1)
+    levels = [np.unique(words, return_inverse=True)[1]]
+    while levels[-1].max() + 1 < len(words):
+        width, last = 1 << len(levels) - 1, levels[-1]
+        second = np.concatenate([last[width:] + 1, np.zeros(min(width, len(last)), np.int64)])
+        levels.append(np.unique(last * (len(last) + 1) + second, return_inverse=True)[1])
+    order = np.argsort(levels[-1])
+
+    def shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many words follow alike at ``a`` and ``b``; none where ``b`` is negative."""
+        length, b = np.zeros(len(a), np.int64), b.copy()
+        good = b >= 0
+        for k in range(len(levels) - 1, -1, -1):
+            x, y = (np.minimum(s + length, len(words) - 1) for s in (a, b))
+            length += np.where(good & (levels[k][x] == levels[k][y]), 1 << k, 0)
+        return length
+
+    rank, is_item = np.arange(len(order)), side[order] == ITEM
+    before = np.maximum.accumulate(np.where(is_item, rank, -1))
+    after = np.minimum.accumulate(np.where(is_item, rank, len(order))[::-1])[::-1]
+    neighbours = [np.where((n >= 0) & (n < len(order)), order[np.clip(n, 0, len(order) - 1)], -1) for n in (before, after)]
+    lengths = [shared(order, n) for n in neighbours]
+    longest, other = np.maximum(*lengths), np.where(lengths[0] >= lengths[1], *neighbours)
+    mine = np.flatnonzero(side[order] == DOCUMENT)
+    mine = mine[np.argsort(order[mine])]
+    return places[order[mine]], longest[mine], places[other[mine]]
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, carry: list[str]) -> DataFrame:

@@ -8,11 +8,11 @@ a closing weight; the integral of that line says how much of the source is due
 at any time, and its inverse turns a document's place among the words taken
 into a position between 0 (start of training) and 1 (end).
 
-A source may hold most of all rows: running totals are kept over small buckets
-of the random order, never over a whole source.
+A source may hold most of all rows: exact running totals are kept over small
+buckets of the random order and then over the buckets, never over all rows of a source.
 
 Odd rows: a null text has no words; documents without words are not taken; a
-null source is a source of its own, last in order.
+null source is a source of its own, last in order; repeated rows share their places.
 """
 
 from __future__ import annotations
@@ -64,47 +64,33 @@ def bucket_of(key: Column) -> Column:
     return F.floor((key / 2.0**64 + 0.5) * F.col("buckets"))
 
 
-def mix_schedule(sizes: DataFrame) -> DataFrame:
-    """One row per source (``of``): its size, target, weights and, bucket by bucket, the words before it.
+def mix_positions(sizes: DataFrame) -> DataFrame:
+    """(of, key, source_size, target, positions) for every document; a position for each time the mix takes it, stored.
 
-    ``sizes`` has one row per document (of, key, size).  A pass over the source
-    takes the documents up to its last key in ``until``.
+    ``sizes`` has one row per document (of, key, size).  A pass over a source
+    takes its documents while the middle of the document lies within the target.
     """
-    sources = sizes.groupBy("of").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    sizes = sizes.groupBy("of", "key").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    sources = sizes.groupBy("of").agg(F.sum("size").alias("source_size"), F.sum("n").alias("n"))
     place = F.row_number().over(Window.orderBy(F.col("of.source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), (place % len(WEIGHTS) + 1).cast("int"))
     # Sources given more weight open the training; all end on equal terms.
-    targets = store(source_targets(sources.withColumn("weight", weight).withColumn("source", F.col("of.source"))).select(
+    targets = sized_broadcast(store(source_targets(
+        sources.withColumn("weight", weight).withColumn("source", F.col("of.source"))).select(
         "of", "source_size", "target", F.col("weight").alias("opening"), F.lit(1.0).alias("closing"),
-        F.ceil(F.col("n") / BUCKET_ROWS).alias("buckets")), "source_targets")
+        F.ceil(F.col("n") / BUCKET_ROWS).alias("buckets")), "source_targets"))
     rows = sizes.join(targets, "of").withColumn("bucket", bucket_of(F.col("key")))
     earlier = Window.partitionBy("of").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = store(rows.groupBy("of", "bucket").agg(F.sum("size").alias("words")).select(
-        "of", "bucket", "words", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start")), "source_buckets")
+        "of", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start")), "source_buckets")
     within = Window.partitionBy("of", "bucket").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("start") + F.coalesce("before", F.lit(0)) + F.col("size") / 2
-    until = (rows.withColumn("before", F.sum("size").over(within)).join(starts, ["of", "bucket"])
-             .groupBy("of").agg(F.array(*(
-                 F.max(F.when(p * F.col("source_size") + middle <= F.col("target"), F.col("key")))
-                 for p in range(MOST_PASSES))).alias("until")))
-    return store(starts.join(targets, "of").join(until, "of"), "mix_schedule")
-
-
-def positioned(rows: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Add the schedule's columns and ``positions``, one for each time the mix takes the row.
-
-    ``rows`` has of, key and has_words.  Between the exact totals at the ends of
-    a bucket, the words before a document follow from its key.
-    """
-    buckets = schedule.select("of", "buckets").distinct()
-    at = rows.join(F.broadcast(buckets), "of").withColumn("bucket", bucket_of(F.col("key"))).drop("buckets")
-    joined = at.join(sized_broadcast(schedule), ["of", "bucket"])
-    inside = (F.col("key") / 2.0**64 + 0.5) * F.col("buckets") - F.col("bucket")
-    share = [(p * F.col("source_size") + F.col("start") + inside * F.col("words")) / F.col("target")
-             for p in range(MOST_PASSES)]
-    times = [F.when(F.col("has_words") & (F.col("key") <= F.col("until")[p]),
-                    due_time(F.least(s, F.lit(1.0)), F.col("opening"), F.col("closing"))) for p, s in enumerate(share)]
-    return joined.withColumn("positions", F.filter(F.array(*times), lambda t: t.isNotNull()))
+    reached = [p * F.col("source_size") + middle for p in range(MOST_PASSES)]
+    times = [F.when((F.col("size") > 0) & (r <= F.col("target")),
+                    due_time(r / F.col("target"), F.col("opening"), F.col("closing"))) for r in reached]
+    placed = rows.withColumn("before", F.sum("size").over(within)).join(sized_broadcast(starts), ["of", "bucket"])
+    return store(placed.select("of", "key", "source_size", "target", F.filter(
+        F.array(*times), lambda t: t.isNotNull()).alias("positions")), "mix_positions")
 
 
 def sizes_of(docs: DataFrame) -> DataFrame:
@@ -116,17 +102,17 @@ def sizes_of(docs: DataFrame) -> DataFrame:
 
 def training_order(docs: DataFrame) -> DataFrame:
     """The documents the mix takes, each as often as it is taken, sorted by training position."""
-    schedule = mix_schedule(sizes_of(docs))
-    rows = keyed(docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text")).select(
-        "doc", "of", "key", F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("has_words"))
-    due = positioned(rows, schedule).select("doc", "key", F.explode("positions").alias("position"))
+    taken = mix_positions(sizes_of(docs)).where("size(positions) > 0").select("of", "key", "positions")
+    rows = keyed(docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text")).select("doc", "of", "key")
+    # Beyond the limit of a broadcast the texts are shuffled once more.
+    due = rows.join(sized_broadcast(taken), ["of", "key"]).select("doc", "key", F.explode("positions").alias("position"))
     return due.orderBy("position", "key").select("doc.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of every document, in order of first use; those it leaves out follow."""
     sizes = sizes_of(read_table(spark, tables_dir, "documents"))
-    found = positioned(sizes.withColumn("has_words", F.col("size") > 0), mix_schedule(sizes))
+    found = sizes.join(mix_positions(sizes), ["of", "key"])
     first = F.coalesce(F.get("positions", 0), F.lit(2.0) + F.col("key") / 2.0**64)
     return found.orderBy(first, "key").select(
         "doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions")

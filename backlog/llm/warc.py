@@ -29,9 +29,10 @@ END = "\r\n\r\n"
 LEAST_REVISITED = 1000
 #: Bounds an archive's size: readers take one archive at a time.
 PAGES_PER_ARCHIVE = 10_000
-LONGEST_HEAD = 1 << 16
 PAGE_URN = "urn:page:"
 
+#: A head ends at a blank line; the next version line before one means that it is broken.
+HEAD_END = re.compile(rb"\r\n(\r\n|(?=WARC/1\.[01]\r\n))")
 START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 RECORD = pa.schema([
     ("file", pa.string()), ("begin", pa.int64()), ("end", pa.int64()), ("problem", pa.string()),
@@ -80,15 +81,15 @@ def _page(urn: str | None) -> str | None:
 
 def parse_record(data: bytes, at: int) -> tuple[dict | None, int, str | None]:
     """The record at ``at``, where it ends, and what is wrong with it if anything."""
-    head_end = data.find(b"\r\n\r\n", at, at + LONGEST_HEAD)
-    if not START.match(data, at) or head_end < 0:
+    head = HEAD_END.search(data, at) if START.match(data, at) else None
+    if not head or not head[1]:
         return None, at, "no record head"
-    lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
+    body, lines = head.end(), data[at:head.start()].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     length = head.get("content-length", "")
     if not (length.isascii() and length.isdigit()):
         return None, at, "no length"
-    begin = head_end + 4
+    begin = body
     end = begin + int(length)
     if data[end:end + 4] != b"\r\n\r\n":
         return None, at, "wrong length"

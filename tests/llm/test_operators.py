@@ -138,7 +138,7 @@ def test_the_mix_meets_its_targets(spark, docs):
     rows = [(i, words(i, 5 + i % 7), f"s{i % 4}") for i in range(2000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sizes = curriculum.sizes_of(frame)
-    mixed = curriculum.positioned(sizes.withColumn("has_words", F.col("size") > 0), curriculum.mix_schedule(sizes))
+    mixed = sizes.join(curriculum.mix_positions(sizes), ["of", "key"])
     sums = mixed.groupBy("of").agg(F.sum(F.size("positions") * F.col("size")).alias("taken"), F.first("target").alias("t"),
                                    F.first("source_size").alias("size")).collect()
     assert all(abs(r.taken - r.t) <= 12 and r.t <= 2 * r["size"] + 1e-6 for r in sums)
@@ -147,6 +147,21 @@ def test_the_mix_meets_its_targets(spark, docs):
     assert curriculum.training_order(docs).columns == docs.columns
 
 
+def test_a_long_document_takes_its_time_in_the_mix(spark):
+    frame = spark.createDataFrame([(i, "w " * (5000 if i == 7 else 10), "s") for i in range(500)],
+                                  "doc_id long, text string, source string")
+    rows = [(r.key, r["size"], r.positions) for r in curriculum.mix_positions(curriculum.sizes_of(frame)).join(
+        curriculum.sizes_of(frame), ["of", "key"]).collect()]
+    total, before = sum(r[1] for r in rows), 0
+    target = 1.5 * total
+    for _, size, positions in sorted(rows):
+        shares = [(p * total + before + size / 2) / target for p in range(2)]
+        # the only source gives 5 parts at first and 1 at last
+        want = [6 * s / (5 + (25 - 4 * 6 * s) ** 0.5) for s in shares if s <= 1]
+        assert positions == pytest.approx(want)
+        before += size
+
+
 def test_slots_are_shared_evenly_and_few_move(docs):
     before, after = (placement.claimed_slots([f"s{i}" for i in range(n)], 10_007) for n in (10, 11))
     assert max(before.count(i) for i in range(10)) - min(before.count(i) for i in range(10)) <= 1
@@ -165,6 +180,38 @@ def test_benchmark_passages(spark, docs, block, monkeypatch):
     assert (found[7, 3].n_hit, found[8, 3]["items"], found[0, 60].n_hit, found[4, 0].n_hit) == (2, ["2"], 0, 0)
 
 
+def test_passages_equal_a_search_word_by_word():
+    draw = random.Random(9)
+    for size in (2, 3, 40):
+        names = [f"w{i}" for i in range(size)]
+        texts = [[draw.choice(names) for _ in range(draw.randint(0, 60))] for _ in range(12)]
+        items = [(str(i), " ".join(draw.choice(texts)[:draw.randint(1, 40)])) for i in range(6)]
+        held = [(name, text.split()) for name, text in items if text]
+        found = benchmark_overlap.shard_matches([[w.encode() for w in t] for t in texts],
+                                                benchmark_overlap.Items([(n, t.encode()) for n, t in items]))
+        for text, (hits, names_found, longest, start, _) in zip(texts, found):
+            want, which, most = set(), set(), 0
+            for name, item in held:
+                n = min(10, len(item))
+                for i, j in itertools.product(range(len(text)), range(len(item) - n + 1)):
+                    if text[i:i + n] == item[j:j + n]:
+                        want |= set(range(i, i + n))
+                        which.add(name)
+                        same = next((k for k, (a, b) in enumerate(zip(text[i:], item[j:])) if a != b),
+                                    min(len(text) - i, len(item) - j))
+                        most = max(most, same)
+            assert (hits, names_found) == (sorted(want), sorted(which))
+            # below the length of a passage, words of two short items may add up to a longer match
+            assert longest == most if max(longest, most) >= 10 else longest >= most
+
+
+def test_one_word_repeated_over_and_over_is_no_burden():
+    text = [b"la"] * 100_000
+    found = list(benchmark_overlap.shard_matches([text, text[:5]], benchmark_overlap.Items([("1", b" ".join(text[:50_000]))])))
+    assert (len(found[0][0]), found[0][1:4]) == (100_000, (["1"], 50_000, 0))
+    assert found[1] == ([], [], 0, None, None)
+
+
 def test_damaged_archives_are_salvaged():
     def record(i, payload):
         return (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\n"
@@ -182,6 +229,14 @@ def test_damaged_archives_are_salvaged():
     assert [r["record_id"] for r in rows if not r["problem"]] == ["0", "2", "3"] and sum(bool(r["problem"]) for r in rows) == 1
 
 
+def test_heads_may_have_any_length():
+    head = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:7>\r\nWARC-Target-URI: " + b"a" * 200_000
+    whole = head + b"\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    rows = list(warc.salvage(whole + head + b"\r\n" + whole))
+    assert [(r["problem"], r["begin"]) for r in rows] == [
+        (None, 0), ("no record head", len(whole)), (None, len(whole) + len(head) + 2)]
+
+
 def test_pages_survive_the_archive(spark, scratch):
     long = "é" * 600 + "\r\n\r\nWARC/1.1\r\n"
     pages = spark.createDataFrame([(1, "http://a", long), (2, None, long), (3, "b\r\nc", ""), (4, "d", None), (None, "e", long)],

@@ -1,8 +1,11 @@
 """From raw documents to training shards, one written stage after another.
 
 Quality rules, near-duplicates, benchmark passages, mixing by source, shards.
-Every stage reads what the one before has written, so a stopped run can go on
-from its last finished stage.
+Every stage reads what the one before has written, so a run that stopped can go
+on from its last finished stage.
+
+Null texts and texts without words fail the quality rules; repeated rows are
+copies, of which one stays; a table without documents gives empty shards.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from backlog.llm.host_quality import good_documents
 from backlog.llm.near_duplicates import without_near_duplicates
 from backlog.llm.placement import placed
 from backlog.sources.tables import read_table
-from backlog.workspace import store
+from backlog.workspace import complete_attempts, fresh_dir, write_once
 
 
 def passing_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +44,14 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def on_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document with its slot and shard, rows of a shard stored together."""
-    return placed(docs, F.xxhash64("doc_id", "text")).hint("rebalance", "shard")
+    """Every document with its slot, shard and ``turn``; rows of a shard are stored together in order of their turn.
+
+    ``docs`` is the stored mix, whose files and rows are in training order.
+    """
+    file = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long")
+    turn = F.shiftleft(file, 40) + F.col("_metadata.row_index")
+    found = placed(docs.withColumn("turn", turn), F.xxhash64("doc_id", "text"))
+    return found.hint("rebalance", "shard").sortWithinPartitions("shard", "turn")
 
 
 STAGES = [
@@ -54,9 +63,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+def run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table, storing each below ``out_dir``; stages finished there are read, not repeated."""
+    out_dir = out_dir or fresh_dir(spark, "corpus")
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, tables_dir), f"corpus_{name}")
+        done = complete_attempts(spark, f"{out_dir}/{name}")
+        path = done[0] if done else write_once(stage(spark, docs, tables_dir), f"{out_dir}/{name}")
+        docs = spark.read.schema(docs.schema).parquet(path)
     return STAGES[-1][1](spark, docs, tables_dir)

@@ -7,9 +7,10 @@ by reading those places.  A second, independent fingerprint tells whether
 different phrases met under the first one; those are counted again by their text.
 
 A phrase cannot be more frequent than the pairs of words in it.  So words and
-pairs are counted first, by their fingerprint alone, and pointers are kept only
-for runs whose pairs are all frequent.  What is frequent is passed on as a bit map
-of limited size; more than it can tell apart costs time, and never a phrase.
+pairs are counted first, by their fingerprint alone, then longer runs whose pairs
+are all frequent, and pointers are kept only for what is frequent itself.  That is
+passed on as a bit map of limited size; more than it can tell apart costs time, and
+never a phrase.
 
 Odd rows: a null text is empty, a null language is ``und``; repeated rows count
 each time; no rows give no phrases.  Memory follows the longest piece of text
@@ -139,21 +140,27 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def in_map(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    """Whether the bit that each fingerprint's highest bits name is set."""
-    at = fingerprints >> np.uint64(64 - (len(bits) * 64).bit_length() + 1)
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    """Whether both bits that each fingerprint names are set."""
+    size = (len(bits) * 64).bit_length() - 1
+    held = np.ones(len(fingerprints), bool)
+    for shift in (64 - size, 64 - 2 * size):
+        at = fingerprints >> np.uint64(shift) & np.uint64((1 << size) - 1)
+        held &= (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return held
 
 
 def bit_map(found: DataFrame) -> Broadcast:
-    """The fingerprints of ``found`` as a bit map whose size follows their number, up to the limit."""
-    spark = found.sparkSession
+    """The fingerprints of ``found`` as a bit map whose size follows their number, up to the limit.
+
+    Each sets the bits that its highest bits and the next ones name.
+    """
     size = min(MOST_MAP_BITS, max(10, (16 * found.count()).bit_length()))
-    bit = F.shiftrightunsigned("fingerprint", 64 - size)
-    rows = found.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
+    named = [F.shiftrightunsigned("fingerprint", shift).bitwiseAND((1 << size) - 1) for shift in (64 - size, 64 - 2 * size)]
+    rows = found.select(F.explode(F.array(*named)).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(1 << size - 6, np.uint64)
     bits[np.asarray(rows["at"], dtype=np.int64)] = np.asarray(rows["bits"], dtype=np.int64).view(np.uint64)
-    return spark.sparkContext.broadcast(bits)
+    return found.sparkSession.sparkContext.broadcast(bits)
 
 
 def grouped(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,47 +176,57 @@ def batch_of(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns.values()], list(columns))
 
 
-def count_short_runs(block: Block) -> pa.RecordBatch:
-    """How often each word and pair of words occurs in the block."""
-    fingerprints = np.concatenate([block.runs(1)[1], block.runs(2)[1]])
-    order, begins, sizes = grouped(fingerprints)
-    return batch_of(fingerprint=fingerprints[order[begins]], n=sizes)
-
-
-def count_likely_runs(block: Block, often: np.ndarray) -> pa.RecordBatch:
-    """Runs whose words and pairs are frequent: their count, the range of their second fingerprint, and one place."""
-    found, pairs = [], np.zeros(len(block.starts), bool)
+def count_runs(block: Block, sizes: tuple[int, ...], pairs: np.ndarray | None) -> pa.RecordBatch:
+    """How often each run of some sizes occurs in the block; with ``pairs``, only runs whose pairs are all in that map."""
+    found = []
+    if pairs is not None:
+        first, fingerprints, _ = block.runs(2)
+        often = np.zeros(len(block.starts), bool)
+        often[first] = in_map(pairs, fingerprints)
+    for size in sizes:
+        first, fingerprints, _ = block.runs(size)
+        if pairs is not None:
+            fingerprints = fingerprints[np.logical_and.reduce([often[first + k] for k in range(size - 1)])]
+        found.append(fingerprints)
+    fingerprints = np.concatenate(found)
+    order, begins, counts = grouped(fingerprints)
+    return batch_of(fingerprint=fingerprints[order[begins]], n=counts)
+
+
+def locate_runs(block: Block, often: np.ndarray) -> pa.RecordBatch:
+    """Runs whose fingerprint is in the map: their count, the range of their second fingerprint, and one place."""
+    found = []
     for size in range(1, LONGEST + 1):
         first, fingerprints, seconds = block.runs(size)
-        if size <= 2:
-            likely = in_map(often, fingerprints)
-            if size == 2:
-                pairs[first] = likely
-        else:
-            likely = np.logical_and.reduce([pairs[first + k] for k in range(size - 1)])
-        found.append((first[likely], fingerprints[likely], seconds[likely]))
+        held = in_map(often, fingerprints)
+        found.append((first[held], fingerprints[held], seconds[held]))
     first, fingerprints, seconds = (np.concatenate(x) for x in zip(*found))
-    order, begins, sizes = grouped(fingerprints)
+    order, begins, counts = grouped(fingerprints)
     seconds, word = seconds[order].view(np.int64), first[order[begins]]
     low, high = (f.reduceat(seconds, begins) if len(begins) else seconds for f in (np.minimum, np.maximum))
     part = block.part[word]
     keys, offsets = (np.array([p[i] for p in block.places], np.int64) for i in (1, 2))
-    return batch_of(fingerprint=fingerprints[order[begins]], low=low, high=high, n=sizes, text_key=keys[part],
+    return batch_of(fingerprint=fingerprints[order[begins]], low=low, high=high, n=counts, text_key=keys[part],
                     at=block.starts[word] - block.begins[part] + offsets[part])
 
 
 def frequent(texts: DataFrame) -> DataFrame:
     """Fingerprints of all runs of words that occur often enough, each with a place in a text, stored."""
     keyed = texts.select("text", "lang_key", "text_key")
-    short = keyed.mapInArrow(lambda batches: map(count_short_runs, blocks(batches)), "fingerprint long, n long")
     enough = F.col("n") >= LEAST_COUNT
-    short = short.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(enough).select("fingerprint")
-    often = bit_map(store(short, "frequent_pairs"))
-    likely = keyed.mapInArrow(lambda batches: (count_likely_runs(block, often.value) for block in blocks(batches)),
-                              "fingerprint long, low long, high long, n long, text_key long, at long")
-    return store(likely.groupBy("fingerprint").agg(
+
+    def often(sizes: tuple[int, ...], pairs: Broadcast | None = None) -> DataFrame:
+        counts = keyed.mapInArrow(lambda batches: (count_runs(block, sizes, pairs and pairs.value) for block in blocks(batches)),
+                                  "fingerprint long, n long")
+        return store(counts.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(enough).select("fingerprint"), "frequent_runs")
+
+    short = often((1, 2))
+    known = bit_map(short.unionByName(often(tuple(range(3, LONGEST + 1)), bit_map(short))))
+    located = keyed.mapInArrow(lambda batches: (locate_runs(block, known.value) for block in blocks(batches)),
+                               "fingerprint long, low long, high long, n long, text_key long, at long")
+    return store(located.groupBy("fingerprint").agg(
         F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"),
-        F.min_by("at", "text_key").alias("at"), F.min("text_key").alias("text_key")).where(enough), "frequent_runs")
+        F.min_by("at", "text_key").alias("at"), F.min("text_key").alias("text_key")).where(enough), "located_runs")
 
 
 def spelled(texts: DataFrame, found: DataFrame) -> DataFrame:

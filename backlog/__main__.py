@@ -3,6 +3,7 @@
     python -m backlog ingest        --tables DIR
     python -m backlog area-report   --tables DIR --out DIR --snapshot 2024-03-25 --month 2024-02
     python -m backlog branch-report --tables DIR --out DIR --snapshot 2024-03-25
+    python -m backlog file-reports  --tables DIR --out DIR
     python -m backlog backfill      --tables DIR --out DIR
     python -m backlog summary       --tables DIR --snapshot 2024-03-25 --month 2024-02 [--as-of DATE]
 
@@ -24,12 +25,12 @@ from backlog.config import DEFAULT_RUN
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m backlog", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("ingest", "area-report", "branch-report", "backfill", "summary"):
+    for name in ("ingest", "area-report", "branch-report", "file-reports", "backfill", "summary"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder holding pending_rows.parquet, roster.parquet, ...")
         if name not in ("ingest", "summary"):
-            p.add_argument("--out", required=True, help="report folder (backfill: report store)")
-        if name not in ("ingest", "backfill"):
+            p.add_argument("--out", required=True, help="report folder (file-reports, backfill: report store)")
+        if name not in ("ingest", "file-reports", "backfill"):
             p.add_argument("--snapshot", default=DEFAULT_RUN.snapshot, help="export date, YYYY-MM-DD")
         if name in ("area-report", "summary"):
             p.add_argument("--month", default=DEFAULT_RUN.roster_month, help="roster month, YYYY-MM")
@@ -49,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
         from backlog.plans.branch_report import build_branch_report
 
         result = build_branch_report(spark, args.tables, args.out, args.snapshot)
+    elif args.command == "file-reports":
+        from backlog.plans.file_reports import area_report_from_files
+
+        result = area_report_from_files(spark, args.tables, args.out)
     elif args.command == "backfill":
         from backlog.plans.backfill import run_backfill
 
@@ -58,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
 
         result = backlog_summary(spark, args.tables, args.snapshot, args.month, args.as_of or args.snapshot)
     result.show(200, truncate=False)
-    if args.command == "area-report":
+    if args.command in ("area-report", "file-reports"):
         return 0 if all(r["written"] for r in result.select("written").collect()) else 2
     return 0
 

@@ -90,12 +90,15 @@ def merge_rows(spark: SparkSession, root: str, rows: DataFrame) -> str:
     month = F.coalesce(F.date_format(try_parse_export_date("date"), "yyyy-MM"), F.lit("none"))
 
     def merge(kind: str, incoming: DataFrame, combine) -> None:
-        incoming = store(incoming, "incoming_sessions")
-        touched = [r[0] for r in incoming.select(month).distinct().collect()]
-        old = _read_buckets(spark, root, state, kind, incoming.schema, touched)
-        merged = combine(old.unionByName(incoming)).withColumn("bucket", month)
-        merged.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{root}/{version}/{kind}")
-        state.buckets[kind] |= dict.fromkeys(touched, version)
+        if state.buckets[kind]:
+            incoming = store(incoming, "incoming_sessions")
+            touched = [r[0] for r in incoming.select(month).distinct().collect()]
+            incoming = combine(_read_buckets(spark, root, state, kind, incoming.schema, touched).unionByName(incoming))
+        path = f"{root}/{version}/{kind}"
+        incoming.withColumn("bucket", month).hint("rebalance", "bucket").write.mode("errorifexists").partitionBy(
+            "bucket").parquet(path)
+        written = [name.split("=", 1)[1] for name in list_dirs(spark, path) if name.startswith("bucket=")]
+        state.buckets[kind] |= dict.fromkeys(written, version)
 
     merge(SESSIONS, session_dates(rows), lambda all_rows: all_rows.groupBy(*SESSION_KEY).agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates")))

@@ -1,97 +1,143 @@
 """Scoring documents by the difference of two language models' losses.
 
 A target model learns from the documents one wants more of, a background model
-from all others.  Both are word-pair models over one vocabulary: the most
-frequent words of all documents, and a few classes by shape for all other
-words.  Each word costs either model some loss; the mean difference is low for
-texts like the target.
+from all others.  Both give probabilities to words and to pairs of words, and both
+share one vocabulary: every word and pair that more than one document holds, however
+many there are.  Half of a model's probability comes from its own documents and half
+from all, so that rare words tell the models apart only a little, and models of
+different sizes compare.  The mean difference of the losses is low for texts like the
+target.
+
+A document is scored by what the others hold: its own words are taken out of the
+counts first.  Words and pairs that no other document has cost both models the same.
+
+Counts of common words and pairs, of which there can only be so many, are looked up
+where the text is read; those of all others are joined to the documents' counts.
 
 Odd rows: texts without words have no score.  Without any target document the
-target model is even over the vocabulary.
+target model knows only the half that comes from all.  Repeated rows count each
+time and get the same score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backlog.llm.text_arrays import values
+from backlog.llm.phrases import batch_of, bit_map, grouped, in_map
+from backlog.llm.text_arrays import mixed, values, word_hashes
 from backlog.sources.tables import read_table
-from backlog.workspace import sized_broadcast
-
-#: Entries of the shared vocabulary: text start, four word classes, and words.
-VOCABULARY = 1024
-START, DIGITS, MARKS, LONG, OTHER = range(5)
-#: Weight of the single-word model in the pair model, in words.
-BACKOFF = 50.0
+from backlog.workspace import sized_broadcast, store
 
+#: Grams that make up more than one in so many words are common; there are at most twice as many.
+MOST_COMMON = 500_000
+#: Counts that a task holds before it passes them on.
+BLOCK = 1 << 20
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+#: The run of no words, which occurs once for every word.
+EMPTY = 0
 
-class Vocabulary(dict):
-    """Word to number; words that it lacks get the number of their class."""
 
-    def __missing__(self, word: bytes) -> int:
-        if word.isalpha() or word.isalnum() and not any(48 <= c <= 57 for c in word):
-            return LONG if len(word) > 12 else OTHER
-        return DIGITS if any(48 <= c <= 57 for c in word) else LONG if len(word) > 12 and max(word) > 127 else (
-            OTHER if max(word) > 127 else MARKS)
+def grams(text: bytes | None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Distinct hashes of a text's words and pairs of words, how often each occurs, and the number of words."""
+    words = word_hashes((text or b"").lower().split())
+    found, n = np.unique(np.concatenate([words, mixed(words[:-1] * _PAIR + words[1:])]), return_counts=True)
+    return found, n, len(words)
 
-    def pairs(self, text: bytes | None) -> np.ndarray:
-        """For each word, its number after that of the word before it."""
-        words = (text or b"").lower().split()
-        ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return np.concatenate(([START], ids[:-1])) * VOCABULARY + ids if len(ids) else ids
 
-
-def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    for batch in batches:
-        for text in values(batch.column(0)):
-            counts.update((text or b"").lower().split())
-            if len(counts) > 500_000:
-                yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-                counts = Counter()
-    yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+def loss(own, every, own_words: int, all_words: int, log):
+    """Loss of a word or pair that occurs ``own`` times in the model's documents and ``every`` times in all."""
+    return -log(own / max(own_words, 1) / 2 + (every + 1) / max(all_words, 1) / 2)
 
 
-def shared_vocabulary(docs: DataFrame) -> Vocabulary:
-    """The most frequent words of all texts, ties by spelling."""
-    counts = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(word_counts, "word binary, n long")
-    words = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(VOCABULARY - OTHER - 1)
-    return Vocabulary({bytes(r.word): i for i, r in enumerate(words.collect(), OTHER + 1)})
+def losses(n, target, every, in_target, sizes: tuple[int, int], log):
+    """Losses by the target and the background model of what a document holds ``n`` times, without that document."""
+    target_words, all_words = sizes
+    return (loss(target - n * in_target, every - n, target_words, all_words, log),
+            loss(every - target - n * (1 - in_target), every - n, all_words - target_words, all_words, log))
 
 
-def pair_losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in nats of each word after each other, from a square table of pair counts."""
-    single = (counts.sum(0) + 1) / (counts.sum() + len(counts))
-    return -np.log((counts + BACKOFF * single) / (counts.sum(1, keepdims=True) + BACKOFF)).astype(np.float32)
+def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(gram, docs, n, target) for some documents at a time."""
+    def added(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        found, n, target = (np.concatenate(x) for x in zip(*held))
+        order, begins, docs = grouped(found)
+        return batch_of(gram=found[order[begins]], docs=docs, n=np.add.reduceat(n[order], begins),
+                        target=np.add.reduceat(target[order], begins))
 
+    held, size = [], 0
+    for batch in batches:
+        for text, in_target in zip(values(batch.column(0)), values(batch.column(1))):
+            found, n, words = grams(text)
+            found, n = np.append(found, np.uint64(EMPTY)), np.append(n, words)
+            held.append((found, n, n * in_target))
+            size += len(n)
+            if size > BLOCK:
+                yield added(held)
+                held, size = [], 0
+    if held:
+        yield added(held)
+
+
+def shared_grams(docs: DataFrame) -> DataFrame:
+    """(gram, n, target) of every word and pair in more than one document, and of the empty run, stored."""
+    counts = docs.select("text", "in_target").mapInArrow(count_grams, "gram long, docs long, n long, target long")
+    return store(counts.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("docs", "n", "target")))
+                 .where((F.col("docs") > 1) | (F.col("gram") == EMPTY)).select("gram", "n", "target"), "shared_grams")
+
+
+def document_losses(docs: DataFrame, shared: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+    """For each row of ``docs`` its keys, n_words and summed losses of common and unshared grams, and a row for each other gram."""
+    common = F.col("n") > sizes[1] // MOST_COMMON
+    table = shared.where(common | (F.col("gram") == EMPTY)).toArrow()
+    hashes = table["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    known = docs.sparkSession.sparkContext.broadcast(
+        (hashes[order], table["n"].to_numpy()[order], table["target"].to_numpy()[order]))
+    others = bit_map(shared.where(~common).select(F.col("gram").alias("fingerprint")))
+    keys = ["doc_id", "row_key", "in_target"]
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, every, target = known.value
+
+        def rows(batch: pa.RecordBatch, held: list[tuple]) -> pa.RecordBatch:
+            at, gram, n, words, wanted, usual = (np.concatenate(x) for x in zip(*held))
+            return pa.RecordBatch.from_arrays(
+                [batch.column(k).take(pa.array(at)) for k in keys]
+                + [pa.array(x) for x in (gram.view(np.int64), n, words, wanted, usual)],
+                [*keys, "gram", "n", "n_words", "target_loss", "background_loss"])
 
-def trained_losses(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Losses of the target and background models; ``docs`` has text and is_target."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, VOCABULARY ** 2), np.int64)
         for batch in batches:
-            for text, target in zip(values(batch.column(0)), values(batch.column(1))):
-                np.add.at(seen[int(target)], vocabulary.pairs(text), 1)
-        used = np.flatnonzero(seen.any(0))
-        yield pa.RecordBatch.from_pydict({"pair": used, "background": seen[0, used], "target": seen[1, used]})
-
-    rows = docs.select(F.col("text").cast("binary").alias("text"), "is_target").mapInArrow(
-        counted, "pair long, background long, target long")
-    # At most one row for each pair of vocabulary entries.
-    sums = rows.groupBy("pair").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow()
-    tables = []
-    for name in ("target", "background"):
-        table = np.zeros(VOCABULARY ** 2)
-        table[sums["pair"].to_numpy()] = sums[name].to_numpy()
-        tables.append(pair_losses(table.reshape(VOCABULARY, VOCABULARY)).ravel())
-    return tables[0], tables[1]
+            held, size = [], 0
+            texts = zip(values(batch.column("text")), values(batch.column("row_key")), values(batch.column("in_target")))
+            for i, (text, key, in_target) in enumerate(texts):
+                found, n, words = grams(text)
+                place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+                same = hashes[place] == found
+                joined = ~same & in_map(others.value, found)
+                here = ~joined
+                both = losses(np.where(same, n, 0)[here], np.where(same, target[place], 0)[here],
+                              np.where(same, every[place], 0)[here], in_target, sizes, np.log)
+                # The document's own row has a key that spreads such rows, and counts for no gram.
+                rest = np.zeros(joined.sum())
+                held.append((np.full(len(rest) + 1, i), np.append(found[joined], np.int64(key).astype(np.uint64)),
+                             np.append(n[joined], 0), np.append(rest.astype(np.int64), words),
+                             *(np.append(rest, (n[here] * x).sum()) for x in both)))
+                size += len(rest) + 1
+                if size > BLOCK:
+                    yield rows(batch, held)
+                    held, size = [], 0
+            if held:
+                yield rows(batch, held)
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(*keys, "text").mapInArrow(
+        task, f"doc_id {doc_id}, row_key long, in_target int, gram long, n long, n_words long, "
+              "target_loss double, background_loss double")
 
 
 def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -99,22 +145,29 @@ def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     ``target`` lists the doc_id of the target's documents.
     """
-    vocabulary = shared_vocabulary(docs)
-    marked = docs.join(sized_broadcast(target.select("doc_id", F.lit(True).alias("is_target")).distinct()), "doc_id", "left")
-    models = docs.sparkSession.sparkContext.broadcast((vocabulary, *trained_losses(
-        marked.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target")), vocabulary)))
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        words, wanted, usual = models.value
-        rows = []
-        for text in texts:
-            pairs = words.pairs(text)
-            rows.append((len(pairs), *((float(t[pairs].mean(dtype=float)) if len(pairs) else None) for t in (wanted, usual))))
-        return pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss"])
-
-    scored = docs.select("doc_id", losses(F.col("text").cast("binary")).alias("of"))
-    return scored.select("doc_id", "of.*").withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    wanted = sized_broadcast(target.select("doc_id", F.lit(1).alias("in_target")).distinct())
+    marked = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id", "text").alias("row_key")).join(
+        wanted, "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(0)))
+    shared = shared_grams(marked)
+    total = shared.where(F.col("gram") == EMPTY).first()
+    if total is None:
+        shared, sizes = shared.sparkSession.createDataFrame([(EMPTY, 0, 0)], shared.schema), (0, 0)
+    else:
+        sizes = (total.target, total.n)
+    found = document_losses(marked, shared, sizes).join(shared.withColumnRenamed("n", "every"), "gram", "left")
+    # A gram that the bit map let through by mistake is in no other document.
+    known = F.col("every").isNotNull()
+    both = losses(F.when(known, F.col("n")).otherwise(0), F.coalesce("target", F.lit(0)), F.coalesce("every", F.lit(0)),
+                  F.col("in_target"), sizes, F.log)
+    names = ("target_loss", "background_loss")
+    # Equal rows are added up together and dealt out again.
+    sums = found.groupBy("doc_id", "row_key", "in_target").agg(
+        F.count_if(F.col("n") == 0).cast("int").alias("rows"), F.sum("n_words").alias("n_words"),
+        *(F.sum(F.col(name) + F.when(F.col("n") > 0, F.col("n") * x).otherwise(0.0)).alias(name) for name, x in zip(names, both)))
+    each = sums.select("doc_id", (F.col("n_words") / F.col("rows")).cast("long").alias("n_words"), "rows", *(
+        F.when(F.col("n_words") > 0, F.col(name) / (2 * F.col("n_words") - F.col("rows"))).alias(name) for name in names))
+    return each.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        "doc_id", "n_words", *names, (F.col(names[0]) - F.col(names[1])).alias("score"))
 
 
 def likeness_to_good_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

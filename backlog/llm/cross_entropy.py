@@ -2,14 +2,14 @@
 
 A target model learns from the documents one wants more of, a background model
 from all others.  Both give probabilities to words and to pairs of words, and both
-share one vocabulary: every word and pair that more than one document holds, however
-many there are.  Half of a model's probability comes from its own documents and half
+share one vocabulary: every word and pair that occurs ``LEAST_COUNT`` times or more,
+however many there are.  Half of a model's probability comes from its own documents and half
 from all, so that rare words tell the models apart only a little, and models of
 different sizes compare.  The mean difference of the losses is low for texts like the
 target.
 
 A document is scored by what the others hold: its own words are taken out of the
-counts first.  Words and pairs that no other document has cost both models the same.
+counts first.  Words and pairs outside the vocabulary cost both models the same.
 
 Counts of common words and pairs, of which there can only be so many, are looked up
 where the text is read; those of all others are joined to the documents' counts.
@@ -33,20 +33,21 @@ from backlog.llm.text_arrays import mixed, values, word_hashes
 from backlog.sources.tables import read_table
 from backlog.workspace import sized_broadcast, store
 
+#: Words and pairs that occur less often are not in the vocabulary.
+LEAST_COUNT = 5
 #: Grams that make up more than one in so many words are common; there are at most twice as many.
 MOST_COMMON = 500_000
-#: Counts that a task holds before it passes them on.
-BLOCK = 1 << 20
+#: Words and pairs that a task counts before it passes the counts on, and rows that it holds for the join.
+COUNTED, HELD = 1 << 20, 1 << 17
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: The run of no words, which occurs once for every word.
 EMPTY = 0
 
 
-def grams(text: bytes | None) -> tuple[np.ndarray, np.ndarray, int]:
-    """Distinct hashes of a text's words and pairs of words, how often each occurs, and the number of words."""
+def grams(text: bytes | None) -> np.ndarray:
+    """Hashes of a text's words, and after them of its pairs of words."""
     words = word_hashes((text or b"").lower().split())
-    found, n = np.unique(np.concatenate([words, mixed(words[:-1] * _PAIR + words[1:])]), return_counts=True)
-    return found, n, len(words)
+    return np.concatenate([words, mixed(words[:-1] * _PAIR + words[1:])])
 
 
 def loss(own, every, own_words: int, all_words: int, log):
@@ -62,36 +63,37 @@ def losses(n, target, every, in_target, sizes: tuple[int, int], log):
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, docs, n, target) for some documents at a time."""
-    def added(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        found, n, target = (np.concatenate(x) for x in zip(*held))
-        order, begins, docs = grouped(found)
-        return batch_of(gram=found[order[begins]], docs=docs, n=np.add.reduceat(n[order], begins),
-                        target=np.add.reduceat(target[order], begins))
-
-    held, size = [], 0
+    """(gram, n, target) for some documents at a time."""
+    def added(held: list[np.ndarray], targets: list[int], words: list[int]) -> pa.RecordBatch:
+        order, begins, n = grouped(found := np.concatenate(held))
+        target = np.repeat(targets, list(map(len, held)))[order]
+        in_all, in_target = sum(words), int(np.dot(words, targets))
+        return batch_of(gram=np.append(found[order[begins]], np.uint64(EMPTY)), n=np.append(n, in_all),
+                        target=np.append(np.add.reduceat(target, begins) if len(begins) else target, in_target))
+
+    held, targets, words, size = [], [], [], 0
     for batch in batches:
         for text, in_target in zip(values(batch.column(0)), values(batch.column(1))):
-            found, n, words = grams(text)
-            found, n = np.append(found, np.uint64(EMPTY)), np.append(n, words)
-            held.append((found, n, n * in_target))
-            size += len(n)
-            if size > BLOCK:
-                yield added(held)
-                held, size = [], 0
+            held.append(grams(text))
+            targets.append(in_target)
+            words.append((len(held[-1]) + 1) // 2)
+            size += len(held[-1])
+            if size > COUNTED:
+                yield added(held, targets, words)
+                held, targets, words, size = [], [], [], 0
     if held:
-        yield added(held)
+        yield added(held, targets, words)
 
 
 def shared_grams(docs: DataFrame) -> DataFrame:
-    """(gram, n, target) of every word and pair in more than one document, and of the empty run, stored."""
-    counts = docs.select("text", "in_target").mapInArrow(count_grams, "gram long, docs long, n long, target long")
-    return store(counts.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("docs", "n", "target")))
-                 .where((F.col("docs") > 1) | (F.col("gram") == EMPTY)).select("gram", "n", "target"), "shared_grams")
+    """(gram, n, target) of every word and pair in the vocabulary, and of the empty run, stored."""
+    counts = docs.select("text", "in_target").mapInArrow(count_grams, "gram long, n long, target long")
+    return store(counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
+                 .where((F.col("n") >= LEAST_COUNT) | (F.col("gram") == EMPTY)), "shared_grams")
 
 
 def document_losses(docs: DataFrame, shared: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    """For each row of ``docs`` its keys, n_words and summed losses of common and unshared grams, and a row for each other gram."""
+    """For each row of ``docs`` its keys, n_words and summed losses of grams that are common or unknown, and a row for each other gram."""
     common = F.col("n") > sizes[1] // MOST_COMMON
     table = shared.where(common | (F.col("gram") == EMPTY)).toArrow()
     hashes = table["gram"].to_numpy().view(np.uint64)
@@ -115,7 +117,9 @@ def document_losses(docs: DataFrame, shared: DataFrame, sizes: tuple[int, int])
             held, size = [], 0
             texts = zip(values(batch.column("text")), values(batch.column("row_key")), values(batch.column("in_target")))
             for i, (text, key, in_target) in enumerate(texts):
-                found, n, words = grams(text)
+                every_gram = grams(text)
+                words = (len(every_gram) + 1) // 2
+                found, n = np.unique(every_gram, return_counts=True)
                 place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
                 same = hashes[place] == found
                 joined = ~same & in_map(others.value, found)
@@ -128,7 +132,7 @@ def document_losses(docs: DataFrame, shared: DataFrame, sizes: tuple[int, int])
                              np.append(n[joined], 0), np.append(rest.astype(np.int64), words),
                              *(np.append(rest, (n[here] * x).sum()) for x in both)))
                 size += len(rest) + 1
-                if size > BLOCK:
+                if size > HELD:
                     yield rows(batch, held)
                     held, size = [], 0
             if held:
@@ -155,7 +159,7 @@ def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
     else:
         sizes = (total.target, total.n)
     found = document_losses(marked, shared, sizes).join(shared.withColumnRenamed("n", "every"), "gram", "left")
-    # A gram that the bit map let through by mistake is in no other document.
+    # A gram that the bit map let through by mistake is not in the vocabulary.
     known = F.col("every").isNotNull()
     both = losses(F.when(known, F.col("n")).otherwise(0), F.coalesce("target", F.lit(0)), F.coalesce("every", F.lit(0)),
                   F.col("in_target"), sizes, F.log)

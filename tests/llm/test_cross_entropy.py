@@ -16,7 +16,7 @@ def counted(text):
     return Counter(words) + Counter(zip(words, words[1:])), len(words)
 
 
-def expected(rows, wanted):
+def expected(rows, wanted, least):
     """(doc_id, n_words, target loss, background loss) of every row, by the counts of all other rows."""
     every, target, sizes = Counter(), Counter(), [0, 0]
     for doc_id, text in rows:
@@ -31,16 +31,16 @@ def expected(rows, wanted):
         grams, words = counted(text)
         inside, sums = doc_id in wanted, [0.0, 0.0]
         for gram, n in grams.items():
-            rest = every[gram] - n
-            own = target[gram] - n * inside
+            rest, own = (every[gram] - n, target[gram] - n * inside) if every[gram] >= least else (0, 0)
             for i, (count, size) in enumerate([(own, sizes[0]), (rest - own, sizes[1] - sizes[0])]):
                 sums[i] -= n * math.log(count / max(size, 1) / 2 + (rest + 1) / sizes[1] / 2)
         out.append((doc_id, words, *(s / (2 * words - 1) if words else None for s in sums)))
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("most_common", [3, 500_000])
-def test_losses_equal_plain_counts(spark, monkeypatch, most_common):
+@pytest.mark.parametrize(("most_common", "least"), [(3, 2), (20, 5), (500_000, 5)])
+def test_losses_equal_plain_counts(spark, monkeypatch, most_common, least):
+    monkeypatch.setattr(cross_entropy, "LEAST_COUNT", least)
     monkeypatch.setattr(cross_entropy, "MOST_COMMON", most_common)
     draw = random.Random(2)
     names = [f"w{int(draw.paretovariate(0.6))}" for _ in range(400)]
@@ -49,7 +49,7 @@ def test_losses_equal_plain_counts(spark, monkeypatch, most_common):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     wanted = {i for i in range(0, 60, 3)}
     got = cross_entropy.loss_differences(frame, frame.where("doc_id % 3 = 0 and doc_id < 60")).collect()
-    want = expected(rows, wanted)
+    want = expected(rows, wanted, least)
     got = sorted(((r.doc_id, r.n_words, r.target_loss, r.background_loss) for r in got), key=str)
     assert len(got) == len(want)
     for a, b in zip(got, want):

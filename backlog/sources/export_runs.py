@@ -8,32 +8,51 @@ rebuilt.  Content that one export repeats is kept once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backlog.sources import tables as T
-from backlog.workspace import fresh_dir, sized_broadcast, store
+from backlog.workspace import fresh_dir
 
 CONTENT = ("channel", "teacher", "class_type", "date", "start_time", "level_unit", "service_type",
            "first_name", "last_name", "code", "center_name")
+#: Export dates whose bits share a number.
+WORD = 64
+
+
+def places_of(words: list[Column]) -> Column:
+    """The numbers of the bits that are set in a row of 64-bit words, in ascending order."""
+    def in_word(word: Column, first: int) -> Column:
+        return F.filter(F.sequence(F.lit(first), F.lit(first + WORD - 1)), lambda i: F.getbit(word, i - first) == 1)
+
+    return F.flatten(F.array(*(in_word(word, WORD * k) for k, word in enumerate(words))))
 
 
 def export_runs(rows: DataFrame) -> DataFrame:
-    """The content columns with first_export, last_export and exports, a row per content and run."""
+    """The content columns with first_export, last_export and exports, a row per content and run.
+
+    The history is shuffled once, as it is read.  A content then needs one bit per export
+    date, whether or not an export repeats it, and memory follows the distinct contents.
+    """
     # one row per export date
-    dates = store(rows.select("snapshot_date").distinct().withColumn(
-        "place", F.row_number().over(Window.orderBy("snapshot_date"))), "numbered_exports")
-    placed = rows.select("snapshot_date", *CONTENT).distinct().join(sized_broadcast(dates), "snapshot_date")
-    # a content has at most one entry per export date
-    held = placed.groupBy(*CONTENT).agg(F.sort_array(F.collect_list(F.struct("place", "snapshot_date"))).alias("held"))
-    # a run begins where the place before is not the number before
-    begins = F.filter(F.sequence(F.lit(1), F.size("held")), lambda i: (i == 1) | (
-        F.get("held", i - 1)["place"] != F.get("held", i - 2)["place"] + 1))
-    runs = held.withColumn("begins", begins).select(*CONTENT, "held", "begins", F.posexplode("begins").alias("run", "begin"))
-    end = F.coalesce(F.get("begins", F.col("run") + 1), F.size("held") + 1) - 1
-    return runs.select(*CONTENT, F.element_at("held", F.col("begin"))["snapshot_date"].alias("first_export"),
-                       F.element_at("held", end)["snapshot_date"].alias("last_export"),
-                       (end - F.col("begin") + 1).cast("long").alias("exports"))
+    days = [r.snapshot_date for r in rows.select("snapshot_date").distinct().sort("snapshot_date").collect()]
+    dates = rows.sparkSession.createDataFrame(list(enumerate(days)), "place int, snapshot_date date")
+    placed = rows.select("snapshot_date", *CONTENT).repartition(*CONTENT).join(F.broadcast(dates), "snapshot_date")
+    count = len(days) // WORD + 1
+    held = placed.groupBy(*CONTENT).agg(*(
+        F.bit_or(F.when(F.floor(F.col("place") / WORD) == k, F.expr(f"shiftleft(1L, place % {WORD})")).otherwise(F.lit(0).cast("long")))
+        .alias(f"held_{k}") for k in range(count)))
+    none = F.lit(0).cast("long")
+    words = [none, *(F.col(f"held_{k}") for k in range(count)), none]
+    # a run begins where the date before is not held, and ends where the next one is not
+    begins = [word.bitwiseAND(F.bitwise_not(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(before, WORD - 1))))
+              for before, word in zip(words, words[1:-1])]
+    ends = [word.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(word, 1).bitwiseOR(F.shiftleft(after, WORD - 1))))
+            for word, after in zip(words[1:-1], words[2:])]
+    runs = held.select(*CONTENT, F.explode(F.arrays_zip(places_of(begins).alias("begin"), places_of(ends).alias("end"))).alias("run"))
+    day = F.array(*map(F.lit, days)).cast("array<date>")
+    return runs.select(*CONTENT, F.get(day, F.col("run.begin")).alias("first_export"), F.get(day, F.col("run.end")).alias("last_export"),
+                       (F.col("run.end") - F.col("run.begin") + 1).cast("long").alias("exports"))
 
 
 def rebuilt_export(runs: DataFrame, snapshot: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from backlog.plans import area_report, detail, export_views, history
+from backlog.sources import export_runs
+from backlog.sources.tables import PENDING_ROWS, read_table
 
 
 def plan_text(df) -> str:
@@ -23,3 +25,8 @@ def test_no_python_udf_or_cartesian(spark, data_root, query):
 def test_export_date_filter_is_pushed_to_the_scan(spark, data_root):
     text = plan_text(export_views.dedup_keep_first(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(snapshot_date), EqualTo(snapshot_date," in text
+
+
+def test_history_is_shuffled_once_to_find_runs(spark, data_root):
+    rows = read_table(spark, f"{data_root}/sf0.001", PENDING_ROWS)
+    assert plan_text(export_runs.export_runs(rows)).count("Exchange hashpartitioning") == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from backlog.plans import area_report, detail, export_views, history
+from backlog.plans import area_report, detail, export_views, history, name_matching
 from backlog.sources import export_runs
 from backlog.sources.tables import PENDING_ROWS, read_table
 
@@ -30,3 +30,9 @@ def test_export_date_filter_is_pushed_to_the_scan(spark, data_root):
 def test_history_is_shuffled_once_to_find_runs(spark, data_root):
     rows = read_table(spark, f"{data_root}/sf0.001", PENDING_ROWS)
     assert plan_text(export_runs.export_runs(rows)).count("Exchange hashpartitioning") == 1
+
+
+def test_slots_are_linked_with_one_shuffle(spark, data_root):
+    rows = read_table(spark, f"{data_root}/sf0.001", PENDING_ROWS)
+    text = plan_text(name_matching.slot_edges(rows, ["code", "class_type", "date", "start_time"]))
+    assert text.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in text

@@ -36,3 +36,12 @@ def test_slots_are_linked_with_one_shuffle(spark, data_root):
     rows = read_table(spark, f"{data_root}/sf0.001", PENDING_ROWS)
     text = plan_text(name_matching.slot_edges(rows, ["code", "class_type", "date", "start_time"]))
     assert text.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in text
+
+
+def test_file_profile_spreads_distinct_values_by_number_of_rows(spark, data_root, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 1000)
+    tables = f"{data_root}/sf0.001"
+    parts = read_table(spark, tables, PENDING_ROWS).count() // 1000 + 1
+    text = plan_text(history.export_file_profile(spark, tables))
+    dealt = [line for line in text.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 2 and f", {parts})" in dealt[0]

@@ -23,7 +23,10 @@ WORD = 64
 def places_of(words: list[Column]) -> Column:
     """The numbers of the bits that are set in a row of 64-bit words, in ascending order."""
     def in_word(word: Column, first: int) -> Column:
-        return F.filter(F.sequence(F.lit(first), F.lit(first + WORD - 1)), lambda i: F.getbit(word, i - first) == 1)
+        # most contents have one run, whose bit is as high as the number is long
+        several = F.filter(F.sequence(F.lit(first), F.lit(first + WORD - 1)), lambda i: F.getbit(word, i - first) == 1)
+        return F.when(word == 0, F.array().cast("array<int>")).when(
+            F.bit_count(word) == 1, F.array(F.length(F.bin(word)) + (first - 1))).otherwise(several)
 
     return F.flatten(F.array(*(in_word(word, WORD * k) for k, word in enumerate(words))))
 

@@ -62,3 +62,32 @@ def test_without_target_or_words(spark):
     assert len(rows) == 2 and all(r.target_loss > 0 for r in rows)
     blank = cross_entropy.loss_differences(frame.selectExpr("doc_id", "cast(null as string) text"), frame).collect()
     assert [(r.n_words, r.score) for r in blank] == [(0, None)] * 2
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that the exchanges of a finished plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "ReusedExchangeExec":
+        return 0
+    below = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else [
+        plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(map(shuffled_rows, below))
+
+
+def test_documents_do_not_send_a_row_for_each_word(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "MOST_COMMON", 10_000)
+    draw = random.Random(4)
+    # Made up for the test: random words that always come in the same pairs.
+    phrases = [f"{draw.getrandbits(28):x} {draw.getrandbits(28):x}" for _ in range(10_000)]
+    texts = [" ".join(draw.choices(phrases, k=200)) for _ in range(1000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables too large to broadcast
+    try:
+        scores = cross_entropy.loss_differences(frame, frame.where("doc_id % 3 = 0"))
+        assert len(scores.collect()) == 1000
+    finally:
+        spark.conf.set(limit, before)
+    assert 0 < shuffled_rows(scores._jdf.queryExecution().executedPlan()) < 20_000
